@@ -18,14 +18,19 @@ from quarry.session import cut_lineage
 _PARTITION_SHIFT = 33
 
 
-def dense_index(keys: DataFrame, key: str, idx: str = "idx", by: str | None = None) -> DataFrame:
-    """Number the distinct values of ``key`` 0.. without gaps in ascending code-point order.
-
-    With ``by``, numbering restarts at 0 for every value of ``by``. ``keys`` may hold
-    repeats; the result has one row per distinct (``by``, ``key``).
+def dense_index(
+    keys: DataFrame, key: str, idx: str = "idx", by: str | None = None, unique: bool = False
+) -> DataFrame:
+    """Number the distinct values of ``key`` 0.. without gaps in ascending order.
+
+    Strings are ordered by code point, numbers numerically. With ``by``, numbering
+    restarts at 0 for every value of ``by``. ``keys`` may hold repeats; the result has
+    one row per distinct (``by``, ``key``). With ``unique=True`` the keys are known to
+    be distinct already, and every other column of ``keys`` is carried along.
     """
     group_cols = [by] if by else []
-    distinct = keys.select(*group_cols, key).distinct()
+    distinct = keys if unique else keys.select(*group_cols, key).distinct()
+    carried = [c for c in distinct.columns if c not in (*group_cols, key)]
     tagged = distinct.orderBy(*group_cols, key).withColumn("_mid", F.monotonically_increasing_id())
     pinned = cut_lineage(tagged)
     block = F.shiftright(F.col("_mid"), _PARTITION_SHIFT).alias("_block")
@@ -42,4 +47,5 @@ def dense_index(keys: DataFrame, key: str, idx: str = "idx", by: str | None = No
         *group_cols,
         key,
         (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long").alias(idx),
+        *carried,
     )
