@@ -1,19 +1,17 @@
-"""Co-occurrence of entities within groups, with hot groups split over a grid of tasks.
-
-Many mining jobs need, for every pair of entities that share a group, the number
-of shared groups and a sum of products over them: businesses co-rated by a user,
-users sharing a business, words sharing a review. The straightforward plan is a
-self-join on the group key followed by a hash aggregation on the pair. A group of
-``d`` rows produces ``d²`` join rows, and with a plain join they all come from a
-single task.
-
-Here a group whose size exceeds ``cell_rows`` is cut into ``S = ceil(d / cell_rows)``
-slices by hashing the entity. The left side of the join is replicated over the S
-column cells and the right side over the S row cells, so each pair (a, b) meets in
-exactly one cell ``(slice(a), slice(b))`` and no task sees more than
-``cell_rows²`` pairs of that group. Ordinary groups keep a single cell and are not
-replicated. The join output is combined by a partial aggregation in the same
-stage, so only per-task partial sums are shuffled.
+"""Joins within groups, with hot groups split over a grid of tasks.
+
+Many mining jobs join rows that share a group: businesses co-rated by a user,
+users sharing a business, the word sets of a review extended by its words. With a
+plain equi-join on the group key, a group with ``l`` left rows and ``r`` right rows
+produces ``l·r`` rows, all from a single task, so one hot group can stall a job.
+
+Here a group whose left or right side exceeds ``cell_rows`` rows is cut into
+``S = ceil(max(l, r) / cell_rows)`` slices on each side by hashing a row key. Every
+left row is replicated over the S column cells and every right row over the S row
+cells, so each (left, right) combination meets in exactly one cell and no task sees
+more than ``cell_rows²`` combinations of that group. Ordinary groups keep a single
+cell and are not replicated. Callers aggregate the join output right away, and
+Spark's partial aggregation combines it in the same stage.
 """
 
 from __future__ import annotations
@@ -27,18 +25,53 @@ DEFAULT_CELL_ROWS = 2048
 BROADCAST_HOT_GROUPS = 500_000
 
 
-def _with_slices(rows: DataFrame, group: str, cell_rows: int) -> DataFrame:
-    """Attach ``_slices`` (1 for ordinary groups) to every row."""
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+def _slices(left: DataFrame, right: DataFrame, group: list[str], cell_rows: int) -> DataFrame | None:
+    """Slice counts of the hot groups, or None when no group is hot."""
+    sizes = (
+        left.groupBy(*group).agg(F.count(F.lit(1)).alias("_l"))
+        .join(right.groupBy(*group).agg(F.count(F.lit(1)).alias("_r")), group, "full")
+        .select(*group, F.greatest(F.coalesce("_l", F.lit(0)), F.coalesce("_r", F.lit(0))).alias("_size"))
+    )
     hot = sizes.filter(F.col("_size") > cell_rows).select(
-        group, F.ceil(F.col("_size") / F.lit(cell_rows)).cast("int").alias("_slices")
+        *group, F.ceil(F.col("_size") / F.lit(cell_rows)).cast("int").alias("_slices")
     )
     n_hot = hot.count()
     if n_hot == 0:
-        return rows.withColumn("_slices", F.lit(1))
-    if n_hot <= BROADCAST_HOT_GROUPS:
-        hot = F.broadcast(hot)
-    return rows.join(hot, group, "left").withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+        return None
+    return F.broadcast(hot) if n_hot <= BROADCAST_HOT_GROUPS else hot
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    group: str | list[str],
+    left_key: str,
+    right_key: str,
+    cell_rows: int = DEFAULT_CELL_ROWS,
+) -> DataFrame:
+    """Inner equi-join of ``left`` and ``right`` on ``group``, with hot groups split into cells.
+
+    ``left_key`` and ``right_key`` name a column on each side used to pick a row's
+    slice; any column that spreads the group's rows will do. The result has the
+    columns of both sides (the group columns once) and the same rows as the plain join.
+    """
+    group = [group] if isinstance(group, str) else list(group)
+    hot = _slices(left, right, group, cell_rows)
+    if hot is None:
+        return left.join(right, group)
+
+    def sliced(df: DataFrame, key: str) -> DataFrame:
+        with_slices = df.join(hot, group, "left").withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+        return with_slices.withColumn("_slice", F.pmod(F.xxhash64(F.col(key)), F.col("_slices")).cast("int"))
+
+    cells = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    lhs = sliced(left, left_key).select(
+        *left.columns, F.col("_slice").alias("_row_cell"), cells.alias("_col_cell")
+    )
+    rhs = sliced(right, right_key).select(
+        *right.columns, cells.alias("_row_cell"), F.col("_slice").alias("_col_cell")
+    )
+    return lhs.join(rhs, [*group, "_row_cell", "_col_cell"]).drop("_row_cell", "_col_cell")
 
 
 def co_occurrence(
@@ -60,29 +93,16 @@ def co_occurrence(
     entity values) the result is directed: every ``entity_a`` in that set paired
     with every other ``entity_b``.
     """
-    cols = [group, entity] + ([value] if value else [])
-    base = _with_slices(rows.select(*cols), group, cell_rows)
-    base = base.withColumn("_slice", F.pmod(F.xxhash64(F.col(entity)), F.col("_slices")).cast("int"))
-
-    left = base
-    if left_entities is not None:
-        wanted = left_entities.select(F.col(left_entities.columns[0]).alias(entity)).distinct()
-        left = left.join(wanted, entity, "left_semi")
-    left = left.select(
-        F.col(group),
-        F.col(entity).alias("entity_a"),
-        *([F.col(value).alias("_va")] if value else []),
-        F.col("_slice").alias("_row_cell"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_col_cell"),
+    left = rows.select(
+        F.col(group), F.col(entity).alias("entity_a"), *([F.col(value).alias("_va")] if value else [])
     )
-    right = base.select(
-        F.col(group),
-        F.col(entity).alias("entity_b"),
-        *([F.col(value).alias("_vb")] if value else []),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_row_cell"),
-        F.col("_slice").alias("_col_cell"),
+    if left_entities is not None:
+        wanted = left_entities.select(F.col(left_entities.columns[0]).alias("entity_a")).distinct()
+        left = left.join(wanted, "entity_a", "left_semi")
+    right = rows.select(
+        F.col(group), F.col(entity).alias("entity_b"), *([F.col(value).alias("_vb")] if value else [])
     )
-    joined = left.join(right, [group, "_row_cell", "_col_cell"])
+    joined = grid_join(left, right, group, "entity_a", "entity_b", cell_rows)
     if left_entities is None:
         joined = joined.filter(F.col("entity_a") < F.col("entity_b"))
     else:
