@@ -464,3 +464,48 @@ SELECT method, branch, count(*) AS scored_rows, sqrt(avg(err * err)) AS rmse
 FROM ({_scored_sql({"item": ITEM_BASED_PREDICTIONS_SQL, "user": USER_BASED_PREDICTIONS_SQL})}) s
 GROUP BY method, branch
 """
+
+
+# ---------------------------------------------------------------- latent-factor model
+
+
+def als_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Rescaled ALS scores of every distinct holdout pair, with the ``cold`` flag."""
+    from quarry.operators import factorize
+
+    dictionary = id_dictionary(train, test)
+    model = factorize.fit_als(train, dictionary)
+    mu = recommend.global_mean(train).first()["global_mean"]
+    pairs = recommend.targets(train, test).select(
+        "user_id", "business_id", (~(F.col("user_known") & F.col("business_known"))).alias("cold")
+    )
+    raw = factorize.score(model, pairs, dictionary, mu)
+    return factorize.rescale_min_max(raw, "raw").select("user_id", "business_id", "cold", "prediction")
+
+
+def als_cf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole model-based job: ALS, cold-pair fill, rescale to [1, 6], sorted listing and error figures."""
+    train, test = clean_tables(spark, tables_dir)
+    predictions = als_predictions(train, test)
+    out = scratch_dir(spark, "als_cf")
+    # The model is trained once; every later step reads the written scores.
+    predictions.write.mode("errorifexists").parquet(f"{out}/scores")
+    predictions = spark.read.parquet(f"{out}/scores")
+    write_predictions(predictions, f"{out}/predictions")
+    scored = evaluate.scored_rows(test, predictions)
+    evaluate.rmse(scored).coalesce(1).write.mode("errorifexists").json(f"{out}/rmse")
+    evaluate.error_histogram(scored).coalesce(1).write.mode("errorifexists").json(f"{out}/error_histogram")
+    return predictions
+
+
+def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the rating model and save it with its user and business factors for later scoring."""
+    from quarry.operators import factorize
+
+    train, test = clean_tables(spark, tables_dir)
+    dictionary = id_dictionary(train, test)
+    model = factorize.fit_als(train, dictionary)
+    out = scratch_dir(spark, "als_model")
+    model.write().save(f"{out}/model")
+    factorize.factors(model, dictionary).write.mode("errorifexists").parquet(f"{out}/factors")
+    return spark.read.parquet(f"{out}/factors")

@@ -127,3 +127,32 @@ def test_whole_jobs_write_sorted_listing(spark):
     preds = plans.item_based_cf(spark, tables("sf0.001"))
     assert preds.count() == preds.select("user_id", "business_id").distinct().count()
     assert preds.filter(F.col("prediction") > 5).count() == 0
+
+
+def test_als_invariants(spark):
+    train, test = plans.clean_tables(spark, tables("sf0.01"))
+    preds = plans.als_cf(spark, tables("sf0.01")).collect()
+    pairs = test.select("user_id", "business_id").distinct().count()
+    assert len(preds) == pairs
+    values = [r["prediction"] for r in preds]
+    assert min(values) == pytest.approx(1.0) and max(values) == pytest.approx(6.0)
+    assert all(1.0 - 1e-9 <= v <= 6.0 + 1e-9 for v in values)
+    assert len({round(r["prediction"], 9) for r in preds if r["cold"]}) == 1
+    users = {r["user_id"] for r in train.select("user_id").distinct().collect()}
+    businesses = {r["business_id"] for r in train.select("business_id").distinct().collect()}
+    assert all(r["cold"] == (r["user_id"] not in users or r["business_id"] not in businesses) for r in preds)
+
+
+def test_rescale_edges(spark):
+    from quarry.operators import factorize
+
+    df = spark.createDataFrame([(2.0,), (3.0,), (4.0,)], "raw double")
+    assert sorted(r["prediction"] for r in factorize.rescale_min_max(df, "raw").collect()) == [1.0, 3.5, 6.0]
+    flat = spark.createDataFrame([(2.0,), (2.0,)], "raw double")
+    assert [r["prediction"] for r in factorize.rescale_min_max(flat, "raw").collect()] == [1.0, 1.0]
+
+
+def test_als_factors_saved(spark):
+    factors = plans.als_factors(spark, tables("sf0.001"))
+    assert factors.filter(F.size("features") != 10).count() == 0
+    assert factors.select("kind").distinct().count() == 2
