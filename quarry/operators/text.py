@@ -34,11 +34,15 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of each term in each document, with the document length ``n_tokens``.
 
     The length travels with every token, so TF needs neither a join nor a window.
+    Each text is tokenised once; the tokens are exploded as (term, length) structs so
+    the length is not recomputed from the text for every token.
     """
-    exploded = docs.select(
+    tokenised = docs.select("doc_id", token_array(F.col("text")).alias("_toks"))
+    exploded = tokenised.select(
         "doc_id",
-        F.size(token_array(F.col("text"))).alias("_len"),
-        F.explode(token_array(F.col("text"))).alias("term"),
+        F.inline(
+            F.transform("_toks", lambda t: F.struct(t.alias("term"), F.size(F.col("_toks")).alias("_len")))
+        ),
     )
     return exploded.groupBy("doc_id", "term").agg(
         F.count(F.lit(1)).alias("count"), F.first("_len").alias("n_tokens")

@@ -223,8 +223,10 @@ def cf_rmse_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _whole_job(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
     """Predict every holdout pair, write the sorted listing, and compute the error figures."""
     train, test = clean_tables(spark, tables_dir)
-    predictions = predictions_for(method, train, test)
     out = scratch_dir(spark, f"{method}_based_cf")
+    # Predictions are computed once; the listing and the error figures read the written scores.
+    predictions_for(method, train, test).write.mode("errorifexists").parquet(f"{out}/scores")
+    predictions = spark.read.parquet(f"{out}/scores")
     write_predictions(predictions, f"{out}/predictions")
     scored = evaluate.scored_rows(test, predictions)
     evaluate.rmse(scored).coalesce(1).write.mode("errorifexists").json(f"{out}/rmse")
