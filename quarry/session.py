@@ -18,22 +18,27 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a scratch one only for local sessions."""
+    """Return the shared checkpoint folder, creating a scratch one only for local sessions.
+
+    ``spark.checkpoint.dir`` is a core setting fixed when the session starts, so a
+    missing folder is registered with ``SparkContext.setCheckpointDir`` instead.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(_CONF_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{_CONF_KEY} is not set; a cluster job needs a shared folder for checkpoints and reports"
         )
     root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-    spark.conf.set(_CONF_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -130,3 +130,12 @@ def test_approx_respondents_within_bounds(spark):
             assert est == n
         else:
             assert abs(est - n) <= 0.05 * n
+
+
+def test_checkpoint_root_is_read_from_the_session(spark):
+    from quarry.session import checkpoint_root, scratch_dir
+
+    root = checkpoint_root(spark)
+    assert root
+    assert scratch_dir(spark, "x").startswith(root.rstrip("/"))
+    assert scratch_dir(spark, "x") != scratch_dir(spark, "x")
