@@ -47,7 +47,7 @@ def grid_join(
     group: str | list[str],
     left_key: str,
     right_key: str,
-    cell_rows: int = DEFAULT_CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``group``, with hot groups split into cells.
 
@@ -56,7 +56,7 @@ def grid_join(
     columns of both sides (the group columns once) and the same rows as the plain join.
     """
     group = [group] if isinstance(group, str) else list(group)
-    hot = _slices(left, right, group, cell_rows)
+    hot = _slices(left, right, group, cell_rows or DEFAULT_CELL_ROWS)
     if hot is None:
         return left.join(right, group)
 
@@ -80,7 +80,7 @@ def co_occurrence(
     entity: str,
     value: str | None = None,
     left_entities: DataFrame | None = None,
-    cell_rows: int = DEFAULT_CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Pairs of distinct entities that share at least one group.
 

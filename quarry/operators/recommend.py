@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.pairs import co_occurrence
+from quarry.operators.pairs import co_occurrence, grid_join
 
 USER = "user_id"
 BUSINESS = "business_id"
@@ -131,14 +131,14 @@ def neighbors(train: DataFrame, test: DataFrame, entity: str, k: int = 10000) ->
     matrix, norms = centred_matrix(train, entity)
 
     # Candidates: the matrix entries reachable through the target's other coordinate.
-    candidates = known.join(
-        matrix.select(
-            F.col(group),
-            F.col(entity).alias("neighbor_id"),
-            F.col("rating").alias("neighbor_rating"),
-        ),
-        group,
-    )
+    # A popular business (or busy user) pairs many targets with many ratings, so the
+    # join runs through the grid split for hot groups.
+    reachable = matrix.select(
+        F.col(group),
+        F.col(entity).alias("neighbor_id"),
+        F.col("rating").alias("neighbor_rating"),
+    )
+    candidates = grid_join(known, reachable, group, entity, "neighbor_id")
     sources = known.select(entity).distinct()
     sims = directed_similarity(train, entity, group, sources).select(
         F.col("entity_a").alias(entity), F.col("entity_b").alias("neighbor_id"), "sim"

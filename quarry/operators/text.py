@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import token_array
 from quarry.operators.dense_index import dense_index
+from quarry.operators.pairs import grid_join
 
 # Largest vocabulary whose IDF table is broadcast to every task; larger ones are shuffle-joined.
 BROADCAST_TERMS = 1_000_000
@@ -69,14 +70,17 @@ def tfidf(counts: DataFrame, idf: DataFrame, n_terms: int | None = None) -> Data
     """``weight = tf × idf`` for every (document, term) present, zero weights included.
 
     The IDF table (one row per term) is broadcast when the vocabulary size is known
-    and at most ``BROADCAST_TERMS``; otherwise it is joined by a shuffle on the term.
+    and at most ``BROADCAST_TERMS``; otherwise it is shuffle-joined on the term, with
+    terms of very many documents split over several tasks.
     """
     table = idf.select("term", "idf")
+    tf = term_frequency(counts)
     if n_terms is not None and n_terms <= BROADCAST_TERMS:
-        table = F.broadcast(table)
-    return term_frequency(counts).join(table, "term").select(
-        "doc_id", "term", (F.col("tf") * F.col("idf")).alias("weight")
-    )
+        joined = tf.join(F.broadcast(table), "term")
+    else:
+        # A term found in most documents would otherwise bring all its rows to one task.
+        joined = grid_join(tf, table, "term", "doc_id", "idf")
+    return joined.select("doc_id", "term", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:

@@ -156,3 +156,15 @@ def test_als_factors_saved(spark):
     factors = plans.als_factors(spark, tables("sf0.001"))
     assert factors.filter(F.size("features") != 10).count() == 0
     assert factors.select("kind").distinct().count() == 2
+
+
+def test_neighbours_unchanged_when_every_group_is_split(spark, monkeypatch):
+    from quarry.operators import pairs
+
+    train, test = plans.clean_tables(spark, tables("sf0.001"))
+    plain = recommend.neighbour_predictions(train, test, "user_id").collect()
+    monkeypatch.setattr(pairs, "DEFAULT_CELL_ROWS", 4)
+    split = recommend.neighbour_predictions(train, test, "user_id").collect()
+    a = {(r["user_id"], r["business_id"]): (r["branch"], round(r["prediction"], 9)) for r in plain}
+    b = {(r["user_id"], r["business_id"]): (r["branch"], round(r["prediction"], 9)) for r in split}
+    assert a == b
