@@ -115,7 +115,9 @@ def targets(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def neighbors(train: DataFrame, test: DataFrame, entity: str, k: int = 10000) -> DataFrame:
+def neighbors(
+    train: DataFrame, test: DataFrame, entity: str, k: int = 10000, strategy: str | None = None
+) -> DataFrame:
     """Ranked positively similar neighbours for every known holdout pair.
 
     ``entity = business_id`` gives item-based neighbours: businesses the target user
@@ -124,6 +126,10 @@ def neighbors(train: DataFrame, test: DataFrame, entity: str, k: int = 10000) ->
     The target itself counts when it is in the matrix (similarity 1 when its norm is
     non-zero). Ties in similarity go to the smaller neighbour id.
 
+    ``strategy`` picks how similarities are computed: ``"pairs"`` (every unordered
+    pair once), ``"directed"`` (pairs from the target entities only) or ``None`` to
+    choose ``pairs`` when at least half of the entities are targets.
+
     Columns ``user_id, business_id, neighbor_id, sim, rank, neighbor_rating, neighbor_mean``.
     """
     group = USER if entity == BUSINESS else BUSINESS
@@ -139,11 +145,27 @@ def neighbors(train: DataFrame, test: DataFrame, entity: str, k: int = 10000) ->
         F.col("rating").alias("neighbor_rating"),
     )
     candidates = grid_join(known, reachable, group, entity, "neighbor_id")
+    others = candidates.filter(F.col(entity) != F.col("neighbor_id"))
     sources = known.select(entity).distinct()
-    sims = directed_similarity(train, entity, group, sources).select(
-        F.col("entity_a").alias(entity), F.col("entity_b").alias("neighbor_id"), "sim"
-    )
-    others = candidates.filter(F.col(entity) != F.col("neighbor_id")).join(sims, [entity, "neighbor_id"])
+    if strategy not in (None, "pairs", "directed"):
+        raise ValueError(f"unknown similarity strategy {strategy!r}")
+    if strategy is None:
+        strategy = "pairs" if 2 * sources.count() >= train.select(entity).distinct().count() else "directed"
+    if strategy == "pairs":
+        # Most entities are targets: every unordered pair once, looked up by its
+        # (smaller, larger) key, is half the work of pairs directed from each target.
+        sims = similarity(train, entity, group).select(
+            F.col("entity_a").alias("_lo"), F.col("entity_b").alias("_hi"), "sim"
+        )
+        keyed = others.withColumn("_lo", F.least(entity, "neighbor_id")).withColumn(
+            "_hi", F.greatest(entity, "neighbor_id")
+        )
+        others = keyed.join(sims, ["_lo", "_hi"]).drop("_lo", "_hi")
+    else:
+        sims = directed_similarity(train, entity, group, sources).select(
+            F.col("entity_a").alias(entity), F.col("entity_b").alias("neighbor_id"), "sim"
+        )
+        others = others.join(sims, [entity, "neighbor_id"])
     selves = (
         candidates.filter(F.col(entity) == F.col("neighbor_id"))
         .join(norms.select(F.col(entity), "norm"), entity)

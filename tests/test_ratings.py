@@ -168,3 +168,15 @@ def test_neighbours_unchanged_when_every_group_is_split(spark, monkeypatch):
     a = {(r["user_id"], r["business_id"]): (r["branch"], round(r["prediction"], 9)) for r in plain}
     b = {(r["user_id"], r["business_id"]): (r["branch"], round(r["prediction"], 9)) for r in split}
     assert a == b
+
+
+@pytest.mark.parametrize("entity", ["business_id", "user_id"])
+def test_similarity_strategies_agree(spark, entity):
+    train, test = plans.clean_tables(spark, tables("odd"))
+    rows = {}
+    for strategy in ("pairs", "directed"):
+        got = recommend.neighbors(train, test, entity, strategy=strategy).collect()
+        rows[strategy] = sorted(
+            (r["user_id"], r["business_id"], r["neighbor_id"], r["rank"], round(r["sim"], 9)) for r in got
+        )
+    assert rows["pairs"] == rows["directed"] and rows["pairs"]
