@@ -123,7 +123,7 @@ def write_salary_stats_report(salary_stats_df: DataFrame, path: str) -> None:
 def survey_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the layout, drop exported copies and write the responses table."""
     result = survey.ingest_survey(
-        _responses(spark, tables_dir), _columns(spark, tables_dir), scratch_dir(spark, "survey_responses")
+        _responses(spark, tables_dir), _columns(spark, tables_dir), scratch_dir(spark, "survey_ingest")
     )
     return result.table
 

@@ -54,17 +54,24 @@ class SurveyIngest:
         return self.rows_read - self.rows_written
 
 
-def ingest_survey(responses: DataFrame, columns_dictionary: DataFrame, out_path: str) -> SurveyIngest:
+def ingest_survey(responses: DataFrame, columns_dictionary: DataFrame, out_dir: str) -> SurveyIngest:
     """Validate the layout, drop exported copies and write the responses table as Parquet.
 
-    Nothing is written when the layout does not match.
+    Writes ``<out_dir>/responses`` and a one-row ``<out_dir>/report`` with the rows
+    read, the rows written and the copies dropped. Nothing is written when the
+    layout does not match.
     """
     validate_layout(responses, columns_dictionary)
     spark = responses.sparkSession
     rows_read = responses.count()
-    distinct_responses(responses).write.mode("errorifexists").parquet(out_path)
-    table = spark.read.parquet(out_path)
-    return SurveyIngest(table=table, rows_read=rows_read, rows_written=table.count())
+    distinct_responses(responses).write.mode("errorifexists").parquet(f"{out_dir}/responses")
+    table = spark.read.parquet(f"{out_dir}/responses")
+    result = SurveyIngest(table=table, rows_read=rows_read, rows_written=table.count())
+    spark.createDataFrame(
+        [(result.rows_read, result.rows_written, result.copies_dropped)],
+        "rows_read long, rows_written long, copies_dropped long",
+    ).write.mode("errorifexists").json(f"{out_dir}/report")
+    return result
 
 
 def qualifying_responses(responses: DataFrame) -> DataFrame:

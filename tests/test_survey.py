@@ -88,6 +88,8 @@ def test_layout_is_checked(spark, workdir):
     result = ingest_survey(responses, columns, f"{workdir}/table")
     assert result.copies_dropped == responses.count() - responses.select("respondent_id").distinct().count()
     assert result.copies_dropped > 0
+    report = spark.read.json(f"{workdir}/table/report").first()
+    assert report["copies_dropped"] == result.copies_dropped
 
 
 def test_partition_profile_and_skew(spark):
