@@ -92,3 +92,28 @@ def test_library_jobs_cover_every_document(spark):
         assert sum(r["size"] for r in report) == n
         assert sum(r["error"] for r in report) == pytest.approx(report[0]["wsse"])
         assert sorted(r["cluster_id"] for r in report) == list(range(1, len(report) + 1))
+
+
+def test_ml_vectors_match_long_form_summary(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from quarry.operators import text as text_ops
+
+    f = features(spark.read.parquet(f"{tables('sf0.01')}/review_lines.parquet").select(
+        F.col("line_no").alias("doc_id"), "text"))
+    vectors, vocab = cluster.ml_tfidf_vectors(f.docs, f.idf, f.n_terms)
+    assert len(vocab) == f.n_terms
+    arrays = vectors.select("doc_id", vector_to_array("features").alias("v"))
+    got = {
+        r["doc_id"]: r for r in arrays.select(
+            "doc_id",
+            F.size("v").alias("dims"),
+            F.size(F.filter("v", lambda x: x != 0)).alias("nonzero"),
+            F.aggregate("v", F.lit(0.0), lambda acc, x: acc + F.abs(x)).alias("l1"),
+            F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x)).alias("l2"),
+        ).collect()
+    }
+    for r in text_ops.vector_summary(f.tfidf(), f.docs, f.n_terms).collect():
+        g = got[r["doc_id"]]
+        assert g["dims"] == r["dims"] and g["nonzero"] == r["nonzero"]
+        assert g["l1"] == pytest.approx(r["l1"], abs=1e-9) and g["l2"] == pytest.approx(r["l2"], abs=1e-9)
