@@ -31,7 +31,8 @@ from quarry.session import read_table
 #: Longest word, in bytes, that is merged by scanning.
 SHORT_WORD = 128
 GROUP_CHARS = 2_000_000
-REMEMBERED_PIECES = 400_000
+#: Pieces and words that a worker remembers, some 200 bytes each; beyond it the memory is emptied.
+REMEMBERED_PIECES = 1_000_000
 _NO_RANK = 1 << 60
 
 

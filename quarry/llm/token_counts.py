@@ -28,7 +28,7 @@ from quarry.session import read_table
 #: Characters of text whose new words are merged together.
 GROUP_CHARS = 2_000_000
 #: Pieces whose counts a worker remembers; beyond it the memory is emptied.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 CONTEXT_TOKENS = 1024
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -94,10 +94,9 @@ def _count(texts: list[str], known: dict[str, int], tokenizer_json: str) -> list
     pieces = [vocab.pieces(text) for text in texts]
     new = list(set().union(*pieces).difference(known)) if pieces else []
     words = [vocab.words(p) if p not in vocab.special else [] for p in new]
-    sizes = np.array([len(w) for w in words], np.int64)
-    if flat := [w for ws in words for w in ws]:
-        total = np.bincount(np.repeat(np.arange(len(new)), sizes), ranks.count_symbols(flat), len(new))
-        known.update(zip(new, total.astype(np.int64).tolist(), strict=True))
+    if distinct := list({w for ws in words for w in ws}):
+        size = dict(zip(distinct, ranks.count_symbols(distinct).tolist(), strict=True))
+        known.update((p, sum(map(size.__getitem__, ws))) for p, ws in zip(new, words, strict=True))
     known.update({p: 1 for p in new if p in vocab.special})
     return [sum(map(known.__getitem__, p)) for p in pieces]
 

@@ -17,6 +17,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _MARK = "\ue000"
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
+#: The byte-level split rule, as it reads for ASCII text.
+_ASCII_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
+)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -40,7 +44,9 @@ class Vocabulary:
 
         spec = json.loads(tokenizer_json)
         model = spec["model"]
-        if model["type"] != "BPE" or spec.get("normalizer") or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        split = spec.get("pre_tokenizer") or {}
+        byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        if model["type"] != "BPE" or spec.get("normalizer") or not byte_level:
             raise ValueError("only byte-level BPE files without a normalizer are supported")
         self.ids: dict[str, int] = model["vocab"]
         self.merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -49,6 +55,7 @@ class Vocabulary:
             raise ValueError("special tokens with their own matching rules are not supported")
         self.special = special
         self._special_cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
+        self._ascii = dict(enumerate(byte_symbols()[:128]))
         self._words = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
 
     def pieces(self, text: str) -> list[str]:
@@ -64,6 +71,8 @@ class Vocabulary:
 
     def words(self, piece: str) -> list[str]:
         """The piece's words by the file's own split rule, spelled in byte symbols."""
+        if piece.isascii():
+            return [word.translate(self._ascii) for word in _ASCII_WORDS.findall(piece)]
         return [word for word, _ in self._words(piece)]
 
 
