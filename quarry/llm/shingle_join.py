@@ -28,7 +28,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -45,7 +45,7 @@ LEADERS = 8
 _MASK = np.uint64((1 << 48) - 1)
 _DEALT = "bucket int, first long, keys binary, docs binary, row long, id long, n int, digest binary"
 _SHARED = "part int, rows binary, keys binary, counts binary, row long, id long, n int, digest binary"
-_SETS = "row long, id long, n int, digest binary, tokens array<long>"
+_SETS = "row long, id long, n int, digest binary, others double, tokens array<long>"
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,13 +145,16 @@ def _share(n_parts: int):
         start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         count = np.repeat(np.diff(np.r_[start, len(keys)]), np.diff(np.r_[start, len(keys)]))
         shared = count > 1
-        keys, rows, count = keys[shared], rows[order][shared], np.minimum(count[shared], 2**31 - 1).astype(np.int32)
+        keys, rows, count = keys[shared], rows[order][shared], np.minimum(count[shared], 2**16 - 1).astype(np.uint16)
         part = rows % n_parts
-        order = np.argsort(part, kind="stable")
+        order = np.lexsort((rows, part))  # ascending rows take little room once compressed
         keys, rows, count, part = keys[order], rows[order], count[order], part[order]
         used, at = np.unique(part, return_index=True)
         cut = [*at.tolist(), len(keys)]
-        packs = [[x[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)] for x in (rows, keys, count)]
+        packs = [
+            [pack(x[a:b]) for a, b in zip(cut, cut[1:], strict=False)]
+            for x, pack in ((rows, np.ndarray.tobytes), (keys, _pack), (count, np.ndarray.tobytes))
+        ]
         none = [pa.nulls(len(used), f.type) for f in list(schema)[4:]]
         return pa.table([pa.array(used, pa.int32()), *(pa.array(p, pa.binary()) for p in packs), *none], schema=schema)
 
@@ -165,21 +168,26 @@ def _gather(percent: int):
         facts = table.filter(pc.is_valid(table["row"]))
         packs = table.filter(pc.is_null(table["row"]))
         read = lambda name, kind: np.frombuffer(b"".join(packs[name].to_pylist()), kind)
-        rows, keys, count = read("rows", np.int64), read("keys", np.uint64), read("counts", np.int32)
+        rows, keys, count = read("rows", np.int64), _unpack(packs["keys"]), read("counts", np.uint16)
         order = np.lexsort((keys, count, rows))
         rows, keys = rows[order], keys[order].astype(np.int64)
+        total = np.r_[0, np.cumsum(count[order], dtype=np.int64)]
         own, n = facts["row"].to_numpy(), facts["n"].to_numpy()
         a, b = np.searchsorted(rows, own), np.searchsorted(rows, own, "right")
         enough = (100 * (b - a) >= percent * n) & (n > 0)
         tokens = [keys[x:y] if e else None for x, y, e in zip(a, b, enough, strict=True)]
         columns = [facts[c] for c in ("row", "id", "n", "digest")]
-        return pa.table([*columns, pa.array(tokens, pa.list_(pa.int64()))], names=["row", "id", "n", "digest", "tokens"])
+        columns += [pa.array((total[b] - total[a]) / np.maximum(n, 1)), pa.array(tokens, pa.list_(pa.int64()))]
+        return pa.table(columns, names=["row", "id", "n", "digest", "others", "tokens"])
 
     return gather
 
 
 def shared_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """For every row of ``docs``: ``row``, ``id``, ``n`` (set size), ``digest``, and its shared ``tokens``."""
+    """For every row of ``docs``: ``row``, ``id``, ``n`` (set size), ``digest``, and its shared ``tokens``.
+
+    ``others`` is the mean number of documents that have the same shingle.
+    """
     n_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n_buckets = 1 + n_bytes // BUCKET_BYTES
     rows = docs.select(
@@ -190,12 +198,11 @@ def shared_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percent
     return cut_lineage(shared.groupBy("part").applyInArrow(_gather(percent), _SETS))
 
 
-def _similar(common: Column, n: Column, m: Column, percent: int) -> Column:
-    return 100 * common >= percent * (n + m - common)
-
-
 def _link_neighbours(percent: int):
-    """Links between classes that share a smallest hash, found in one pass over a sorted partition."""
+    """Links between classes that share a smallest hash, found in one pass over a sorted partition.
+
+    The first leaders have the most common shingles, so they are nearest to the others and stay.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, leaders = None, []
@@ -213,7 +220,8 @@ def _link_neighbours(percent: int):
                         b.append(row)
                         break
                 else:
-                    leaders = [*leaders[-LEADERS + 1 :], (row, n, own)]
+                    full = len(leaders) == LEADERS
+                    leaders = [*leaders[: LEADERS // 2], *leaders[LEADERS // 2 + full :], (row, n, own)]
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return link
@@ -222,40 +230,61 @@ def _link_neighbours(percent: int):
 def _neighbour_links(classes: DataFrame, percent: int) -> DataFrame:
     def found(order: int) -> DataFrame:
         low = F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(order))))
-        keyed = classes.select("row", "n", low.alias("low"), "tokens")
-        # Ranges over both columns also cut a group of very many similar documents.
-        near = keyed.repartitionByRange("low", "row").sortWithinPartitions("low", "row")
+        keyed = classes.select("row", "n", low.alias("low"), "tokens", (-F.col("others")).alias("rank"))
+        # Ranges over all three columns also cut a group of very many similar documents.
+        near = keyed.repartitionByRange("low", "rank", "row").sortWithinPartitions("low", "rank", "row").drop("rank")
         return near.mapInArrow(_link_neighbours(percent), "a long, b long")
 
     return cut_lineage(reduce(DataFrame.unionByName, map(found, range(ORDERS))))
 
 
-def _group_links(classes: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups. ``classes`` has ``row``, ``grp``, ``n`` and ``tokens``."""
-    n, shared = F.col("n"), F.size("tokens")
-    # At least one of so many rarest shingles is common to any similar pair; unshared ones count.
-    probes = n - F.ceil(n * percent / 100) + 1 - (n - shared)
-    asked = cut_lineage(
-        classes.where(probes > 0).select("row", "grp", F.explode(F.slice("tokens", F.lit(1), probes.cast("int"))).alias("token"))
+def _group_links(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of different groups. ``groups`` has ``row`` and ``grp`` for every class."""
+    n = F.col("n")
+    unshared = n - F.size("tokens")
+    # In any similar pair a token is common that is among so many rarest ones of the larger set,
+    # and among the fewer ones that count for the smaller set. Unshared shingles take up places.
+    asking = (n - F.ceil(n * percent / 100) + 1 - unshared).cast("int")
+    answering = (n - F.ceil(2 * n * percent / (100 + percent)) + 1 - unshared).cast("int")
+    rarest = classes.where(asking > 0).select(
+        "row", "n", answering.alias("k"), F.size("tokens").alias("c"), F.slice("tokens", F.lit(1), asking).alias("rarest")
+    )
+    asked = (
+        rarest.join(groups, "row").select("row", "grp", "n", "k", "c", F.posexplode("rarest").alias("at", "token"))
+        .select("row", "grp", "n", "token", (F.col("c") - F.col("at")).alias("rest"), (F.col("at") < F.col("k")).alias("answers"))
     )
-    matrix = asked.select("token", "grp").distinct()
-    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("token")
-    asked = cut_lineage(asked.join(several, "token", "left_semi"))
-    other = asked.select("token", F.col("grp").alias("other")).distinct()
-    found = cut_lineage(asked.join(other, "token").where("other < grp").select("row", "other").distinct())
+    several = asked.groupBy("token").agg(F.min("grp").alias("a"), F.max("grp").alias("b"), F.max("answers").alias("any"))
+    asked = cut_lineage(asked.join(several.where("a < b AND any").select("token"), "token", "left_semi"))
+    answers = asked.where("answers")
+    matrix = answers.groupBy("token", F.col("grp").alias("other")).agg(
+        F.min("n").alias("m"), F.max("n").alias("most"), F.max("rest").alias("others_rest")
+    )
+    # From the first common shingle on, both sets must have enough left for the overlap.
+    fits = (n >= F.col("m")) & ((100 + percent) * F.least("rest", "others_rest") >= percent * (n + F.col("m")))
+    other_group = (F.col("other") != F.col("grp")) & (100 * F.col("most") >= percent * n)
+    found = cut_lineage(asked.join(matrix, "token").where(fits & other_group).select("row", "other").distinct())
+    # Only the classes that ask and the groups they ask for are needed from here on.
+    involved = found.select("row").unionByName(
+        groups.join(found.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").select("row")
+    ).distinct()
+    active = cut_lineage(classes.join(involved.join(groups, "row"), "row"))
+    sets = active.select("row", "grp", "n", F.explode("tokens").alias("token"))
     # The overlap with a group's union is at least that with any of its members.
-    sets = classes.select("row", "grp", "n", F.explode("tokens").alias("token"))
-    wanted = found.select(F.col("other").alias("grp")).distinct()
-    union = sets.join(wanted, "grp", "left_semi").select(F.col("grp").alias("other"), "token").distinct()
-    bound = found.join(sets, "row").join(union, ["other", "token"]).groupBy("row", "other", "n").agg(F.count(F.lit(1)).alias("most"))
+    union = sets.select(F.col("grp").alias("other"), "token").distinct()
+    bound = (
+        found.join(sets.select("row", "n", "token"), "row").join(union, ["other", "token"])
+        .groupBy("row", "other", "n").agg(F.count(F.lit(1)).alias("most"))
+    )
     opened = cut_lineage(bound.where(100 * F.col("most") >= percent * F.col("n")).select("row", "other"))
-    members = asked.select("token", F.col("grp").alias("other"), F.col("row").alias("member"))
-    pairs = asked.join(opened, "row").join(members, ["token", "other"]).select("row", "member").distinct()
-    one = classes.select("row", "n", "tokens")
-    two = classes.select(F.col("row").alias("member"), F.col("n").alias("m"), F.col("tokens").alias("others"))
+    members = answers.select(
+        "token", F.col("grp").alias("other"), F.col("row").alias("member"), F.col("n").alias("m"), F.col("rest").alias("others_rest")
+    )
+    pairs = asked.join(opened, "row").join(members, ["token", "other"]).where(fits).select("row", "member").distinct()
+    one = active.select("row", "n", "tokens")
+    two = active.select(F.col("row").alias("member"), F.col("n").alias("m"), F.col("tokens").alias("others"))
     common = F.size(F.array_intersect("tokens", "others"))
-    checked = pairs.join(one, "row").join(two, "member")
-    return checked.where(_similar(common, F.col("n"), F.col("m"), percent)).select(F.col("row").alias("a"), F.col("member").alias("b"))
+    similar = 100 * common >= percent * (F.col("n") + F.col("m") - common)
+    return pairs.join(one, "row").join(two, "member").where(similar).select(F.col("row").alias("a"), F.col("member").alias("b"))
 
 
 def similar_documents(
@@ -269,17 +298,16 @@ def similar_documents(
     sets = shared_sets(docs, id_col, text_col, words, percent)
     candidates = sets.where(F.col("tokens").isNotNull())
     first = candidates.groupBy("digest", "n").agg(F.min("row").alias("row"))
-    classes = cut_lineage(candidates.select("row", "n", "tokens").join(first.select("row"), "row", "left_semi"))
+    classes = cut_lineage(candidates.select("row", "n", "others", "tokens").join(first.select("row"), "row", "left_semi"))
     links = _neighbour_links(classes, percent)
-    groups = connected_components(links, "a", "b")
-    grouped = classes.join(groups, F.col("row") == F.col("vertex"), "left").select(
-        "row", F.coalesce("component", "row").alias("grp"), "n", "tokens"
-    )
-    links = links.unionByName(_group_links(cut_lineage(grouped), percent))
-    groups = connected_components(links, "a", "b")
-    classed = first.join(groups, F.col("row") == F.col("vertex"), "left").select(
-        "digest", "n", F.coalesce("component", "row").alias("grp")
-    )
+    first = cut_lineage(first)
+
+    def groups(links: DataFrame) -> DataFrame:
+        found = connected_components(links, "a", "b").withColumnRenamed("vertex", "row")
+        return first.join(found, "row", "left").withColumn("grp", F.coalesce("component", "row")).drop("component")
+
+    links = links.unionByName(_group_links(classes, cut_lineage(groups(links).select("row", "grp")), percent))
+    classed = groups(links).drop("row")
     # A document without shared shingles is a group of its own.
     placed = cut_lineage(
         sets.select("row", "id", "n", "digest").join(classed, ["digest", "n"], "left")
