@@ -53,9 +53,9 @@ def normalised(text: Column) -> Column:
     )
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
+def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, row_col: str | None) -> DataFrame:
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         F.col(id_col).alias("id"),
         normalised(F.col(text_col)).cast("binary").alias("text"),
     ).withColumn("n_parts", F.greatest(F.lit(1), F.ceil(F.octet_length("text") / block_bytes)).cast("int"))
@@ -105,15 +105,17 @@ def _name_blocks(blocks: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES,
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row for each row of ``docs``: ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
-    Of texts that are equal but for the case of A-Z, the row with the largest id is kept.
+    Of texts that are equal but for the case of A-Z, the row with the largest id is kept. ``row_col``
+    may name a column with a unique number for each row, which then comes along.
     """
     size = F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) / block_bytes))
     n_blocks, most = docs.select(size.alias("k")).agg(F.sum("k"), F.max("k")).first()
-    parts = _name_blocks(_blocks(docs, id_col, text_col, block_bytes), n_blocks or 0)
+    parts = _name_blocks(_blocks(docs, id_col, text_col, block_bytes, row_col), n_blocks or 0)
     finished, level = [], 0
     while True:
         finished.append(parts.where("n_parts = 1").select("row", "id", "digest", F.lit(level).alias("level"), "name"))
@@ -143,6 +145,7 @@ def exact_duplicates(
         F.col("n").alias("group_size"),
         (F.col("keep")["row"] == F.col("row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *([F.col("row").alias(row_col)] if row_col else []),
     )
 
 

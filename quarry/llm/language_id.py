@@ -44,17 +44,17 @@ _SPANS = "array<struct<first_word: int, last_word: int, lang: string>>"
 
 def _scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The script of each word: the highest number among its characters."""
-    b = np.r_[data, np.zeros(3, np.uint8)].astype(np.int32)
-    at = np.flatnonzero((data & 0xC0) != 0x80)
-    lead, b1, b2, b3 = b[at], b[at + 1] & 63, b[at + 2] & 63, b[at + 3] & 63
-    point = np.select(
-        [lead < 0x80, lead < 0xE0, lead < 0xF0],
-        [lead, (lead & 31) << 6 | b1, (lead & 15) << 12 | b1 << 6 | b2],
-        (lead & 7) << 18 | b1 << 12 | b2 << 6 | b3,
-    )
     first, script = np.array(SCRIPT_RANGES).T
-    found = np.zeros(len(data), np.int8)
-    found[at] = script[np.searchsorted(first, point, "right") - 1]
+    of = lambda points: script[np.searchsorted(first, points, "right") - 1].astype(np.int8)
+    found = np.r_[of(np.arange(128)), np.zeros(128, np.int8)][data]
+    at = np.flatnonzero(data >= 0xC0)  # the first bytes of longer characters
+    if len(at):
+        lead, b1, b2, b3 = (data[np.minimum(at + k, len(data) - 1)].astype(np.int32) & (63 if k else 255) for k in range(4))
+        found[at] = of(np.select(
+            [lead < 0xE0, lead < 0xF0],
+            [(lead & 31) << 6 | b1, (lead & 15) << 12 | b1 << 6 | b2],
+            (lead & 7) << 18 | b1 << 12 | b2 << 6 | b3,
+        ))
     return np.maximum.reduceat(found, starts)
 
 
@@ -125,37 +125,41 @@ def fit_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred``, ``score`` (its share of the text) and ``spans`` for every row."""
 
+    def steps(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of words that favour one language: text, first word, word after, bytes and scores."""
+        for first, data, ends in slices(texts):
+            starts = word_starts(data, ends)
+            if not len(starts):
+                continue
+            scores, bounds = model.scores(data, starts), np.searchsorted(starts, ends)
+            doc = np.searchsorted(bounds, np.arange(len(starts)), "right") - 1
+            favourite = scores.argmax(axis=1)
+            at = np.flatnonzero(np.r_[True, (favourite[1:] != favourite[:-1]) | (doc[1:] != doc[:-1])])
+            stop = np.r_[at[1:], len(starts)]
+            size = np.diff(np.r_[starts[at], len(data)])
+            own = bounds[doc[at]]
+            yield first + doc[at], at - own, stop - own, size, np.add.reduceat(scores, at, axis=0)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(model.languages)
         for batch in batches:
-            ids, texts, letters = batch.columns
-            for first, data, ends in slices(texts):
-                n = len(ends) - 1
-                known = np.array(letters.slice(first, n).to_pylist())
-                pred, score, spans = np.full(n, "und", object), np.zeros(n), [[] for _ in range(n)]
-                starts = word_starts(data, ends)
-                if len(starts):
-                    scores, bounds = model.scores(data, starts), np.searchsorted(starts, ends)
-                    favourite = scores.argmax(axis=1)
-                    new = np.r_[True, favourite[1:] != favourite[:-1]]
-                    new[bounds[:-1][bounds[:-1] < len(new)]] = True
-                    steps = np.flatnonzero(new)
-                    path = best_path(np.add.reduceat(scores, steps, axis=0), np.searchsorted(steps, bounds), SWITCH_PENALTY)
-                    doc = np.searchsorted(bounds, steps, "right") - 1
-                    size = np.diff(np.r_[starts[steps], len(data)])
-                    share = np.bincount(doc * len(names) + path, size, n * len(names)).reshape(n, -1)
-                    pred[known] = names[share.argmax(axis=1)][known]
-                    score[known] = (share.max(axis=1) / np.maximum(share.sum(axis=1), 1))[known]
-                    change = np.flatnonzero(np.r_[True, (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])])
-                    stop = np.r_[steps[change[1:]], len(starts)]
-                    for d, a, b, lang in zip(doc[change], steps[change], stop, names[path[change]], strict=True):
-                        if known[d]:
-                            spans[d].append({"first_word": a - bounds[d], "last_word": b - 1 - bounds[d], "lang": str(lang)})
-                kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("lang", pa.string())]))
-                yield pa.record_batch(
-                    [ids.slice(first, n), pa.array(pred.tolist(), pa.string()), pa.array(score), pa.array(spans, kind)],
-                    names=[id_col, "lang_pred", "score", "spans"],
-                )
+            n = batch.num_rows
+            known = batch.column(2).to_numpy(zero_copy_only=False)
+            pred, score, spans = np.full(n, "und", object), np.zeros(n), [[] for _ in range(n)]
+            if found := list(steps(batch.column(1))):
+                doc, begin, stop, size, scores = map(np.concatenate, zip(*found, strict=True))
+                path = best_path(scores, np.searchsorted(doc, np.arange(n + 1)), SWITCH_PENALTY)
+                share = np.bincount(doc * len(names) + path, size, n * len(names)).reshape(n, -1)
+                pred[known] = names[share.argmax(axis=1)][known]
+                score[known] = (share.max(axis=1) / np.maximum(share.sum(axis=1), 1))[known]
+                change = np.flatnonzero(np.r_[True, (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])])
+                ends = stop[np.r_[change[1:], len(path)] - 1]
+                for d, a, b, lang in zip(*(x.tolist() for x in (doc[change], begin[change], ends, names[path[change]])), strict=True):
+                    if known[d]:
+                        spans[d].append({"first_word": a, "last_word": b - 1, "lang": lang})
+            kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("lang", pa.string())]))
+            columns = [batch.column(0), pa.array(pred.tolist(), pa.string()), pa.array(score), pa.array(spans, kind)]
+            yield pa.record_batch(columns, names=[id_col, "lang_pred", "score", "spans"])
 
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.col(id_col), F.col(text_col), has_letter.alias("letters"))

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text held as arrays at a time; a single longer text is held whole.
-SLICE_BYTES = 4_000_000
+#: Text held as arrays at a time, so small that memory is reused; a single longer text is held whole.
+SLICE_BYTES = 1_500_000
 SLICE_TEXTS = 60_000
 
 
