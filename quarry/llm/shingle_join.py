@@ -6,9 +6,9 @@ No link is lost, and no step lists all pairs of a group:
 1. Each set's hashed shingles are dealt out by hash, packed in arrays. A shingle that only one
    document has cannot be part of an overlap, so only shared ones go back to their documents,
    rarest first. A document with too few shared shingles for the threshold has no links.
-2. Equal sets are one class from here on. Sorted by their smallest hashes, similar classes are
-   neighbours; a class that is similar to one of the last leaders in that order is linked to
-   it. These links form groups of similar documents. What they miss is found next.
+2. Equal sets are one class from here on. Similar classes mostly have the same smallest hash; each
+   class is compared with a few leaders among those, and linked if similar. These links
+   form groups of similar documents. What they miss is found next.
 3. The token-group matrix says which group holds which shingle. A class asks for other groups
    only with its rarest shingles, since a link must show there. For each group found, the overlap of
    the class with the union of the group's shingles bounds its similarity to every member; only
@@ -23,12 +23,11 @@ result. Only the id and text columns are read, so other columns cannot clash.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -39,9 +38,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Text whose shingles are brought together in one task, on average.
 BUCKET_BYTES = 24_000_000
-#: Orders by which similar classes are brought next to each other, and leaders compared in each.
-ORDERS = 2
-LEADERS = 8
+#: Hash orders in which the smallest shingle is taken, and leaders for each smallest shingle.
+ORDERS = 4
+LEADERS = 4
 _MASK = np.uint64((1 << 48) - 1)
 _DEALT = "bucket int, first long, keys binary, docs binary, row long, id long, n int, digest binary"
 _SHARED = "part int, rows binary, keys binary, counts binary, row long, id long, n int, digest binary"
@@ -198,44 +197,28 @@ def shared_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percent
     return cut_lineage(shared.groupBy("part").applyInArrow(_gather(percent), _SETS))
 
 
-def _link_neighbours(percent: int):
-    """Links between classes that share a smallest hash, found in one pass over a sorted partition.
-
-    The first leaders have the most common shingles, so they are nearest to the others and stay.
-    """
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, leaders = None, []
-        for batch in batches:
-            a, b = [], []
-            for row, n, low, tokens in zip(*(c.to_pylist() if k < 3 else c for k, c in enumerate(batch.columns)), strict=True):
-                if low != at:
-                    at, leaders = low, []
-                own = np.sort(tokens.values.to_numpy())
-                for leader, m, other in leaders:
-                    near = np.minimum(np.searchsorted(other, own), len(other) - 1)
-                    common = int((other[near] == own).sum())
-                    if 100 * common >= percent * (n + m - common):
-                        a.append(leader)
-                        b.append(row)
-                        break
-                else:
-                    full = len(leaders) == LEADERS
-                    leaders = [*leaders[: LEADERS // 2], *leaders[LEADERS // 2 + full :], (row, n, own)]
-            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    return link
+def _similar_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``row``, ``member``) that reach the similarity, as links ``a``, ``b``."""
+    one = classes.select("row", "n", "tokens")
+    two = classes.select(F.col("row").alias("member"), F.col("n").alias("m"), F.col("tokens").alias("others"))
+    common = F.size(F.array_intersect("tokens", "others"))
+    similar = 100 * common >= percent * (F.col("n") + F.col("m") - common)
+    found = pairs.join(one, "row").join(two, "member").where(similar)
+    return found.select(F.col("row").alias("a"), F.col("member").alias("b"))
 
 
 def _neighbour_links(classes: DataFrame, percent: int) -> DataFrame:
-    def found(order: int) -> DataFrame:
-        low = F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(order))))
-        keyed = classes.select("row", "n", low.alias("low"), "tokens", (-F.col("others")).alias("rank"))
-        # Ranges over all three columns also cut a group of very many similar documents.
-        near = keyed.repartitionByRange("low", "rank", "row").sortWithinPartitions("low", "rank", "row").drop("rank")
-        return near.mapInArrow(_link_neighbours(percent), "a long, b long")
+    """Links of each class to the leaders among those that have the same smallest hash.
 
-    return cut_lineage(reduce(DataFrame.unionByName, map(found, range(ORDERS))))
+    Leaders have the most common shingles, so they are nearest to the others.
+    """
+    low = lambda order: F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(order))))
+    keyed = cut_lineage(classes.select("row", (-F.col("others")).alias("rank"), F.explode(F.array(*map(low, range(ORDERS)))).alias("low")))
+    place = F.row_number().over(Window.partitionBy("low").orderBy("rank", "row"))
+    leaders = keyed.withColumn("k", place).where(F.col("k") <= LEADERS).select("low", F.col("row").alias("leader"))
+    pairs = keyed.join(cut_lineage(leaders), "low").where("row <> leader")
+    pairs = pairs.select(F.greatest("row", "leader").alias("row"), F.least("row", "leader").alias("member")).distinct()
+    return cut_lineage(_similar_pairs(pairs, classes, percent))
 
 
 def _group_links(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -280,11 +263,7 @@ def _group_links(classes: DataFrame, groups: DataFrame, percent: int) -> DataFra
         "token", F.col("grp").alias("other"), F.col("row").alias("member"), F.col("n").alias("m"), F.col("rest").alias("others_rest")
     )
     pairs = asked.join(opened, "row").join(members, ["token", "other"]).where(fits).select("row", "member").distinct()
-    one = active.select("row", "n", "tokens")
-    two = active.select(F.col("row").alias("member"), F.col("n").alias("m"), F.col("tokens").alias("others"))
-    common = F.size(F.array_intersect("tokens", "others"))
-    similar = 100 * common >= percent * (F.col("n") + F.col("m") - common)
-    return pairs.join(one, "row").join(two, "member").where(similar).select(F.col("row").alias("a"), F.col("member").alias("b"))
+    return _similar_pairs(pairs, active, percent)
 
 
 def similar_documents(
