@@ -1,4 +1,4 @@
-"""quarry: data-mining jobs on Spark DataFrames.
+"""quarry: survey, rating, basket and text jobs on Spark DataFrames.
 
 Grouped survey statistics and partition-skew reports, neighbourhood and
 factor-model recommenders with error metrics, level-wise and two-pass

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _EDGE_BLANKS = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
@@ -29,4 +29,4 @@ def is_decimal(col: Column) -> Column:
 def parse_decimal(col: Column) -> Column:
     """The text as a double when it is a decimal number, otherwise null."""
     cleaned = strip_blanks(col)
-    return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.cast("double"))
+    return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,10 +20,13 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
 
 def count_with_total(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     """Rows per key plus a grand-total row marked ``is_total`` (its key is null)."""
-    return df.rollup(key).agg(
-        F.count(F.lit(1)).alias(name),
-        (F.grouping(key) == 1).alias("is_total"),
-    )
+    return _with_total(df, key, [F.count(F.lit(1)).alias(name)])
+
+
+def _with_total(df: DataFrame, key: str, aggs: list[Column]) -> DataFrame:
+    """``aggs`` per key and over all rows; the total row is there even when ``df`` is empty."""
+    total = df.agg(*aggs).select(F.lit(None).cast(df.schema[key].dataType).alias(key), "*", F.lit(True).alias("is_total"))
+    return df.groupBy(key).agg(*aggs, F.lit(False).alias("is_total")).unionByName(total)
 
 
 def stats_by_key(df: DataFrame, key: str, value: str, with_total: bool = False) -> DataFrame:
@@ -39,7 +42,7 @@ def stats_by_key(df: DataFrame, key: str, value: str, with_total: bool = False)
     ]
     if not with_total:
         return df.groupBy(key).agg(*aggs)
-    return df.rollup(key).agg(*aggs, (F.grouping(key) == 1).alias("is_total"))
+    return _with_total(df, key, aggs)
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

@@ -210,7 +210,8 @@ def cf_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cf_error_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluate.error_histogram(_scored_by_method(spark, tables_dir), ["method"])
+    methods = spark.createDataFrame([(method,) for method in METHODS], "method string")
+    return evaluate.error_histogram(_scored_by_method(spark, tables_dir), ["method"], methods)
 
 
 def cf_rmse_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:

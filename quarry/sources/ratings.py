@@ -104,7 +104,8 @@ def ingest_ratings(train_raw: DataFrame, test_raw: DataFrame, out_dir: str) -> R
     outcome_counts({"train": train_raw, "test": test_raw}).coalesce(1).write.mode("errorifexists").parquet(
         f"{out_dir}/report"
     )
-    ratings = spark.read.parquet(f"{out_dir}/ratings").select(
+    # The schema is given, since there are no files to take it from when no row is clean.
+    ratings = spark.read.schema(combined.schema).parquet(f"{out_dir}/ratings").select(
         "split", "user_id", "business_id", "rating", "rated_at"
     )
     return RatingsIngest(

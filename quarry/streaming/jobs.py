@@ -22,7 +22,6 @@ from quarry.sources import ratings as rating_source
 from quarry.sources import survey
 from quarry.streaming.tables import BatchLog, SnapshotTable
 
-SURVEY_WINDOW = "30 days"
 FILES_PER_BATCH = 1
 
 
@@ -79,11 +78,8 @@ def survey_counts(spark: SparkSession, landing: str, schema: StructType, diction
         )
         table.publish(rows.unionByName(total), batch_id)
 
-    stream = (
-        read_landing(spark, landing, schema)
-        .withWatermark("submitted_at", SURVEY_WINDOW)
-        .dropDuplicates(["respondent_id", "submitted_at"])
-    )
+    # No watermark: a response may arrive however late, so the respondents seen are all remembered.
+    stream = read_landing(spark, landing, schema).dropDuplicates(["respondent_id"])
     _run(stream, handle, f"{out}/checkpoint")
     return table.latest(spark)
 
@@ -97,13 +93,10 @@ def survey_merge(spark: SparkSession, landing: str, schema: StructType, dictiona
     def handle(batch: DataFrame, batch_id: int) -> None:
         _check_columns(batch.columns, expected)
         present = table.before(spark, batch_id).select("respondent_id")
-        table.write(batch.join(present, "respondent_id", "left_anti"), batch_id)
+        fresh = batch.dropDuplicates(["respondent_id"])
+        table.write(fresh.join(present, "respondent_id", "left_anti"), batch_id)
 
-    stream = (
-        read_landing(spark, landing, schema)
-        .withWatermark("submitted_at", SURVEY_WINDOW)
-        .dropDuplicates(["respondent_id", "submitted_at"])
-    )
+    stream = read_landing(spark, landing, schema)
     _run(stream, handle, f"{out}/checkpoint")
     return table.rows(spark)
 

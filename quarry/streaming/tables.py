@@ -24,7 +24,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _COMMITS_SCHEMA = "batch long, attempt string"
 
@@ -111,10 +111,11 @@ class BatchLog:
 
     def _committed_rows(self, spark: SparkSession) -> DataFrame | None:
         chosen = self._commits.chosen(spark)
-        data = _read_or_none(spark, f"{self.root}/data")
-        if chosen is None or data is None:
+        if chosen is None:
             return None
-        data = data.withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
+        # With the schema given, folders that a stopped attempt left half-written do no harm.
+        folders = StructType([*self.schema, StructField("batch", LongType()), StructField("attempt", StringType())])
+        data = spark.read.schema(folders).parquet(f"{self.root}/data")
         return data.join(chosen, ["batch", "attempt"], "left_semi")
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
