@@ -1,6 +1,6 @@
 """Toxicity by compression distance, with zstandard dictionaries of toxic and ordinary text.
 
-Windows that mark toxic texts fill one dictionary, and frequent windows of ordinary texts the other. A
+The most telling window of each toxic text fills one dictionary, and frequent windows of ordinary texts the other. A
 window is compressed with each, followed by a fixed tail that both dictionaries hold, so that even a single
 word compresses well if and only if the dictionary knows it. The two lengths, with the window's own,
 make a cell; how many toxic and ordinary training texts have a window in a cell gives the cell's
@@ -85,9 +85,10 @@ class ToxicityModel:
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for row, toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             words = sorted({w.strip(_MARKS) for w in windows(text)} - {b""})
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array([toxic] * len(words), pa.int32())], names=["word", "toxic"])
+            columns = [pa.array(words, pa.binary()), pa.array([toxic] * len(words), pa.int32()), pa.array([row] * len(words), pa.int64())]
+            yield pa.record_batch(columns, names=["word", "toxic", "row"])
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
@@ -96,16 +97,26 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     n = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not n.get(0) or not n.get(1):
         return ToxicityModel(b"", b"")
-    words = sample.mapInArrow(_word_rows, "word binary, toxic int").groupBy("word").agg(
+    held = cut_lineage(
+        sample.select(F.monotonically_increasing_id().alias("row"), "toxic", "text")
+        .mapInArrow(_word_rows, "word binary, toxic int, row long")
+    )
+    words = held.groupBy("word").agg(
         F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")
     )
     words = cut_lineage(words.where(F.col("a") + F.col("b") >= MIN_TEXTS))
     marked = (F.col("a") >= MIN_TEXTS) & (F.col("a") * n[0] / n[1] >= MIN_RATIO * (F.col("b") + 1))
+    # Copies of a toxic text share all their words. Only the one that tells most of each text is to blame.
+    strength = F.struct((F.col("a") / (F.col("b") + 1)).alias("by"), "word").alias("most")
+    blamed = (
+        held.where("toxic = 1").join(words.where(marked), "word").groupBy("row").agg(F.max(strength).alias("most"))
+        .groupBy("most.word").agg(F.count(F.lit(1)).alias("a"))
+    )
     # The most frequent windows come last, where the dictionary is nearest.
     top = lambda found, by: b" " + b"  ".join(
         bytes(r.word) for r in reversed(found.orderBy(F.desc(by), "word").limit(DICTIONARY_WINDOWS).collect())
     ) + b" "
-    model = ToxicityModel(top(words.where(marked), "a"), top(words.where(~marked), "b"))
+    model = ToxicityModel(top(blamed, "a"), top(words.where(~marked), "b"))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = model.measure()

@@ -101,3 +101,15 @@ def test_rates_meet_the_targets(spark):
     assert mixed.columns == docs.columns
     assert mixed.where("lang = 'aa'").count() > 1.5 * mixed.where("lang = 'cc'").count()
     assert source_mixing.mix_documents(docs.limit(0), model).count() == 0
+
+
+def test_copies_of_a_toxic_text_do_not_taint_their_other_words(spark):
+    """The words are made up for the test; ``grobian`` makes a text toxic."""
+    rng = random.Random(8)
+    copied = text(rng, "bb", 20)
+    toxic = [(1, f"{text(rng, 'aa')} grobian") for _ in range(40)] + [(1, f"{copied} grobian")] * 20
+    rows = toxic + [(0, text(rng, "aa")) for _ in range(60)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "toxic int, text string"))
+    fresh = [(1, f"{text(rng, 'aa')} grobian"), (2, copied), (3, text(rng, "aa"))]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id int, text string"), model).collect()}
+    assert [scores[k] >= toxicity.TOXIC_SCORE for k in (1, 2, 3)] == [True, False, False]
