@@ -12,6 +12,8 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     """Rows per key."""
@@ -48,27 +50,12 @@ def stats_by_key(df: DataFrame, key: str, value: str, with_total: bool = False)
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows held by each physical partition of ``df``, with empty partitions reported as 0.
 
-    Only one count per partition travels; the rows themselves never move.
-    """
-    spark = df.sparkSession
-    n = df.rdd.getNumPartitions()
-    counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
-    every = spark.range(n).select(F.col("id").cast("int").alias("partition"))
-    return every.join(counts, "partition", "left").select(
-        "partition", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
-    )
-
-
-def hash_partition_profile(df: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Rows per partition that ``df.repartition(partitions, key)`` would produce, without moving rows.
-
-    Spark's hash partitioning puts a row in ``pmod(murmur3(key), n)``; grouping on
-    that expression with partial aggregation yields the same sizes from counts alone.
+    The frame is written once as it is laid out, since planning it again could lay it out anew.
     """
     spark = df.sparkSession
-    pid = F.pmod(F.hash(F.col(key)), F.lit(partitions)).alias("partition")
-    counts = df.groupBy(pid).agg(F.count(F.lit(1)).alias("rows"))
-    every = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
+    pinned = cut_lineage(df)
+    counts = pinned.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    every = spark.range(pinned.rdd.getNumPartitions()).select(F.col("id").cast("int").alias("partition"))
     return every.join(counts, "partition", "left").select(
         "partition", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     )
@@ -106,7 +93,7 @@ def partition_skew_report(df: DataFrame, key: str, partitions: int = 2) -> DataF
     standard = partition_profile(df).select(
         F.lit("standard").alias("layout"), "partition", "rows", F.lit(standard_ms).alias("elapsed_ms")
     )
-    hashed = hash_partition_profile(df, key, partitions).select(
+    hashed = partition_profile(df.select(key).repartition(partitions, key)).select(
         F.lit("partition").alias("layout"), "partition", "rows", F.lit(hashed_ms).alias("elapsed_ms")
     )
     return standard.unionByName(hashed)

@@ -505,8 +505,8 @@ def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the rating model and save it with its user and business factors for later scoring."""
     from quarry.operators import factorize
 
-    train, test = clean_tables(spark, tables_dir)
-    dictionary = id_dictionary(train, test)
+    train = rating_source.clean(read_table(spark, tables_dir, "ratings_train"))
+    dictionary = id_dictionary(train, train.limit(0))
     model = factorize.fit_als(train, dictionary)
     out = scratch_dir(spark, "als_model")
     model.write().save(f"{out}/model")

@@ -29,11 +29,9 @@ def _columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_salaries(responses: DataFrame) -> DataFrame:
     """Distinct respondents whose salary answer is present and not a missing-value marker."""
-    return (
-        survey.distinct_responses(responses)
-        .filter(is_salary_answer(F.col("salary")))
-        .select("respondent_id", "country", "salary", "salary_type")
-    )
+    # Copies are alike in every column, so unusable answers can go before the shuffle.
+    usable = responses.filter(is_salary_answer(F.col("salary")))
+    return survey.distinct_responses(usable.select("respondent_id", "country", "salary", "salary_type"))
 
 
 def annual_salaries(responses: DataFrame) -> DataFrame:

@@ -76,6 +76,4 @@ def ingest_survey(responses: DataFrame, columns_dictionary: DataFrame, out_dir:
 
 def qualifying_responses(responses: DataFrame) -> DataFrame:
     """Distinct respondents with a country and a salary answer that is not a missing-value marker."""
-    return distinct_responses(responses).filter(
-        F.col("country").isNotNull() & is_salary_answer(F.col("salary"))
-    )
+    return distinct_responses(responses.filter(F.col("country").isNotNull() & is_salary_answer(F.col("salary"))))

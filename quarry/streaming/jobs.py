@@ -6,13 +6,13 @@ stopped at any point resumes where it left off when started again with the same
 folders. Results are published after every batch (see ``quarry.streaming.tables``).
 
 Cross-batch de-duplication uses Spark's state store (``dropDuplicates``), so each
-batch looks up only its own keys. For survey responses the state is bounded by a
-30-day watermark on ``submitted_at``: exported copies carry the same submission
-time and arrive within the survey window.
+batch looks up only its own keys. There is no watermark, so no row is ever too late.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from quarry.sources import survey
 from quarry.streaming.tables import BatchLog, SnapshotTable
 
 FILES_PER_BATCH = 1
+_FILE = "landed_file_"
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
@@ -42,6 +43,18 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
         query.stop()
 
 
+def _read_survey(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+    """The landed responses, each with the file that it came in."""
+    return read_landing(spark, landing, schema).select("*", F.col("_metadata.file_path").alias(_FILE))
+
+
+def _checked_batch(batch: DataFrame, expected: list[str]) -> DataFrame:
+    """The batch without its file names, once the files' own columns are found to be the expected ones."""
+    for r in batch.select(_FILE).distinct().collect():  # FILES_PER_BATCH at most
+        _check_columns(batch.sparkSession.read.parquet(unquote(r[_FILE])).columns, expected)
+    return batch.drop(_FILE)
+
+
 def _check_columns(columns: list[str], expected: list[str]) -> None:
     if columns != expected:
         raise survey.LayoutError(f"survey layout mismatch: expected {expected}, found {columns}")
@@ -65,7 +78,7 @@ def survey_counts(spark: SparkSession, landing: str, schema: StructType, diction
     table = SnapshotTable(f"{out}/counts", COUNTS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _check_columns(batch.columns, expected)
+        batch = _checked_batch(batch, expected)
         fresh = batch.filter(F.col("country").isNotNull() & is_salary_answer(F.col("salary")))
         delta = fresh.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
         before = table.previous(spark, batch_id).filter(~F.col("is_total"))
@@ -79,7 +92,7 @@ def survey_counts(spark: SparkSession, landing: str, schema: StructType, diction
         table.publish(rows.unionByName(total), batch_id)
 
     # No watermark: a response may arrive however late, so the respondents seen are all remembered.
-    stream = read_landing(spark, landing, schema).dropDuplicates(["respondent_id"])
+    stream = _read_survey(spark, landing, schema).dropDuplicates(["respondent_id"])
     _run(stream, handle, f"{out}/checkpoint")
     return table.latest(spark)
 
@@ -91,12 +104,12 @@ def survey_merge(spark: SparkSession, landing: str, schema: StructType, dictiona
     table = BatchLog(f"{out}/responses", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _check_columns(batch.columns, expected)
+        batch = _checked_batch(batch, expected)
         present = table.before(spark, batch_id).select("respondent_id")
         fresh = batch.dropDuplicates(["respondent_id"])
         table.write(fresh.join(present, "respondent_id", "left_anti"), batch_id)
 
-    stream = read_landing(spark, landing, schema)
+    stream = _read_survey(spark, landing, schema)
     _run(stream, handle, f"{out}/checkpoint")
     return table.rows(spark)
 

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -37,3 +38,9 @@ def spark():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="quarry-test-")
+
+
+def read_lines(spark, path: str) -> list[str]:
+    """A written text report, its files in the order of their names."""
+    by_file = spark.read.text(path).select("value", "_metadata.file_name", F.monotonically_increasing_id().alias("place"))
+    return [r.value for r in sorted(by_file.collect(), key=lambda r: (r.file_name, r.place))]

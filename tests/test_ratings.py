@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluate, recommend
 from quarry.operators.pairs import co_occurrence
 from quarry.plans import ratings as plans
-from tests.conftest import tables
+from tests.conftest import read_lines, tables
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -121,10 +121,11 @@ def test_hot_groups_are_split_exactly(spark):
     assert a == b and len(a) == 300 * 299 // 2
 
 
-def test_whole_jobs_write_sorted_listing(spark):
-    from quarry.sources.reports import read_lines
-
+def test_prediction_listing_is_sorted_across_its_files(spark, workdir):
     preds = plans.item_based_cf(spark, tables("sf0.001"))
+    plans.write_predictions(preds, f"{workdir}/listing")
+    keys = [line.split(",")[:2] for line in read_lines(spark, f"{workdir}/listing")]
+    assert keys == sorted(keys) and len(keys) == preds.count()
     assert preds.count() == preds.select("user_id", "business_id").distinct().count()
     assert preds.filter(F.col("prediction") > 5).count() == 0
 

@@ -98,3 +98,12 @@ def test_replayed_batch_changes_nothing(spark, workdir):
     handle(batch, 1)
     got = {r["word"]: r["occurrences"] for r in table.latest(spark).collect()}
     assert got == {"a": 4, "b": 2}
+
+
+@pytest.mark.parametrize("job", [jobs.survey_counts, jobs.survey_merge])
+def test_landed_file_with_a_renamed_column_stops_the_job(spark, workdir, job):
+    responses = spark.read.parquet(f"{SF}/survey_responses.parquet")
+    columns = spark.read.parquet(f"{SF}/survey_columns.parquet")
+    _land(responses.limit(20).withColumnRenamed("salary", "pay"), f"{workdir}/landing", 1)
+    with pytest.raises(Exception, match="layout mismatch"):
+        job(spark, f"{workdir}/landing", responses.schema, columns, f"{workdir}/out")

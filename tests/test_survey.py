@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.plans import survey as plans
 from quarry.sources import reports
 from quarry.sources.survey import LayoutError, ingest_survey, validate_layout
-from tests.conftest import tables
+from tests.conftest import read_lines, tables
 from tests.oracle import assert_same_rows, duck
 
 SF = tables("sf0.01")
@@ -65,12 +65,12 @@ def test_reports_layout(spark, workdir):
     df = _small(spark)
     counts_path = f"{workdir}/counts"
     plans.write_salary_counts_report(plans.salary_counts(df), counts_path)
-    lines = reports.read_lines(spark, counts_path)
+    lines = read_lines(spark, counts_path)
     assert lines[0] == "Total,7"
     assert lines[1:] == ['"A",2', '"B, C",2', '"D",1', '"E",2']
     stats_path = f"{workdir}/stats"
     plans.write_salary_stats_report(plans.salary_stats(df), stats_path)
-    lines = reports.read_lines(spark, stats_path)
+    lines = read_lines(spark, stats_path)
     assert lines[0] == '"A",2,12000,26000,19000.00'
     assert lines[2] == '"D",1,2147483647,2147483647,3000000000.00'
 
@@ -141,3 +141,19 @@ def test_checkpoint_root_is_read_from_the_session(spark):
     assert root
     assert scratch_dir(spark, "x").startswith(root.rstrip("/"))
     assert scratch_dir(spark, "x") != scratch_dir(spark, "x")
+
+
+def test_partition_profile_measures_the_layout_that_it_reports(spark):
+    from quarry.operators import stats
+
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        df = spark.range(4000).selectExpr("id * 7 AS k", "repeat('x', 50) AS wide").dropDuplicates(["k"])
+        rows = [r["rows"] for r in stats.partition_profile(df).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(rows) == 4000 and len(rows) == 8 and min(rows) > 0
