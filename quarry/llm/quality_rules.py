@@ -4,9 +4,11 @@ Some rules are fixed: too few words, or too much text in phrases that the text r
 The others compare a document with its own kind. Mergeable quantile sketches
 (KLL) of each measure are built per language and source and merged to one sketch per language
 and one for all; the upper limit of a measure is its upper quartile plus a multiple of the
-distance from the median to that quartile, and never below a floor, so that a uniform group does not
-reject its ordinary members. Groups with few documents take the limits of their
-language or of all documents. A join hands the limits to the documents.
+distance from the median to that quartile. Most texts have no symbols or repeats at all, so the sketches
+hold what each share would be with one find more: that is never 0, and small where texts are long. A single
+find rejects no text. Groups with few documents take the limits of their language or of all documents.
+Others may go above those limits only if most of their texts do, so a source with much
+junk cannot lift its own limit. A join hands the limits to the documents.
 
 Everything runs as built-in column functions. The texts are read once; the measures are
 written and both the sketches and the verdicts come from them.
@@ -32,8 +34,12 @@ WINDOW_WORDS = 5
 MIN_GROUP = 200
 #: How many times the distance from median to upper quartile a measure may lie above that quartile.
 SPREADS = 6.0
-#: Shares that no limit goes below: symbols for each character in words, repeated lines and words.
-FLOORS = {"symbol_share": 0.05, "line_share": 0.3, "repeat_share": 0.1}
+#: Each share's count and what it is a share of, and how much a single find adds to the count.
+SHARES = {
+    "symbol_share": ("n_symbols", "word_chars", 1),
+    "line_share": ("n_dup_lines", "n_lines", 1),
+    "repeat_share": ("n_repeat_words", "n_words", 2 * WINDOW_WORDS),
+}
 #: Groups whose limits are broadcast; with more, the join is left to Spark.
 MAX_BROADCAST_GROUPS = 100_000
 _BLANKS = " \t\n\x0b\f\r"
@@ -82,38 +88,50 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return starts.select("*", F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words")).drop("starts")
 
 
+def _share(name: str, more: int = 0) -> Column:
+    """A share of :data:`SHARES`, or what it would be with ``more`` in the count."""
+    part, whole, _ = SHARES[name]
+    return (F.col(part) + more) / (F.greatest(F.col(whole), F.lit(1)) + more)
+
+
 def _limits(shares: DataFrame) -> DataFrame:
     """The upper limit of each share for every language and source that occurs."""
-    names = list(FLOORS)
     groups = cut_lineage(
         shares.groupBy("lang", "source").agg(
-            F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in names)
+            F.count(F.lit(1)).alias("n"),
+            *(F.kll_sketch_agg_double(_share(name, one)).alias(name) for name, (_, _, one) in SHARES.items()),
         )
     )
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in names)]
-
-    def upper(level: DataFrame, tag: str) -> DataFrame:
-        def limit(name: str) -> Column:
-            middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
-            return F.greatest(F.lit(FLOORS[name]), high + SPREADS * (high - middle)).alias(f"{name}_{tag}")
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in SHARES)]
 
+    def quartiles(level: DataFrame, tag: str) -> DataFrame:
+        at = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
         keys = [c for c in ("lang", "source") if c in level.columns]
-        return level.select(*keys, F.col("n").alias(f"n_{tag}"), *(limit(name) for name in names))
+        return level.select(
+            *keys, F.col("n").alias(f"n_{tag}"),
+            *(at(name, 0.5).alias(f"{name}_middle_{tag}") for name in SHARES),
+            *(at(name, 0.75).alias(f"{name}_high_{tag}") for name in SHARES),
+        )
 
-    own, by_lang = upper(groups, "own"), upper(groups.groupBy("lang").agg(*merged), "lang")
-    everything = upper(groups.agg(*merged), "all")
+    own, by_lang = quartiles(groups, "own"), quartiles(groups.groupBy("lang").agg(*merged), "lang")
+    everything = quartiles(groups.agg(*merged), "all")
     levels = (
         own.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l"))).drop("l")
         .join(F.broadcast(everything))  # one row
     )
-    chosen = lambda name: (
-        F.when(F.col("n_own") >= MIN_GROUP, F.col(f"{name}_own"))
-        .when(F.col("n_lang") >= MIN_GROUP, F.col(f"{name}_lang"))
-        .otherwise(F.col(f"{name}_all"))
-        .alias(f"{name}_limit")
-    )
+
+    def limit(name: str) -> Column:
+        upper = None
+        for tag in ("all", "lang", "own"):
+            middle, high = F.col(f"{name}_middle_{tag}"), F.col(f"{name}_high_{tag}")
+            here = high + SPREADS * (high - middle)
+            upper = here if upper is None else (
+                F.when(F.col(f"n_{tag}") < MIN_GROUP, upper).when(middle > upper, here).otherwise(F.least(here, upper))
+            )
+        return upper.alias(f"{name}_limit")
+
     # Sketches are built with random choices, so the limits are fixed once.
-    return cut_lineage(levels.select(F.col("lang").alias("l"), F.col("source").alias("s"), *map(chosen, names)))
+    return cut_lineage(levels.select(F.col("lang").alias("l"), F.col("source").alias("s"), *map(limit, SHARES)))
 
 
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,13 +139,7 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     ``base_failed`` tells that a fixed rule rejects the text; ``kept`` that no rule does.
     """
-    share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    shares = cut_lineage(measures(docs, id_col, text_col).select(
-        "*",
-        share("n_symbols", "word_chars").alias("symbol_share"),
-        share("n_dup_lines", "n_lines").alias("line_share"),
-        share("n_repeat_words", "n_words").alias("repeat_share"),
-    ))
+    shares = cut_lineage(measures(docs, id_col, text_col).select("*", *(_share(name).alias(name) for name in SHARES)))
     limits = _limits(shares)
     if limits.count() <= MAX_BROADCAST_GROUPS:
         limits = F.broadcast(limits)
@@ -135,11 +147,13 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    within = reduce(Column.__and__, (F.col(name) <= F.col(f"{name}_limit") for name in FLOORS))
+    within = reduce(Column.__and__, (
+        (F.col(part) <= one) | (F.col(name) <= F.col(f"{name}_limit")) for name, (part, _, one) in SHARES.items()
+    ))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & within).alias("kept"),
-        *FLOORS, *(f"{name}_limit" for name in FLOORS),
+        *SHARES, *(f"{name}_limit" for name in SHARES),
     )
 
 

@@ -70,6 +70,18 @@ def test_limits_follow_the_group(spark):
     assert not kept.pop(900) and all(kept.values()) and len(kept) == 600
 
 
+def test_limits_where_most_texts_have_no_finds(spark):
+    """Few symbols stand out among clean texts, one repeated phrase does not, and much junk excuses no junk."""
+    words = [f"word{k}" for k in range(60)]
+    plain, phrase = " ".join(words), " ".join(words[:50] + words[:5])
+    marked, junk = plain.replace("word7 ", "word7#### #### "), plain.replace(" ", "### ")
+    rows = [(k, plain, "en", f"s{k % 3}", 0) for k in range(900)]
+    rows += [(1000, phrase, "en", "s1", 0), (1001, marked, "en", "s1", 0), (1002, plain + " #", "en", "s1", 0)]
+    rows += [(2000 + k, junk if k % 5 < 2 else plain, "en", "mixed", 0) for k in range(300)]
+    kept = {r.doc_id for r in quality_rules.apply_rules(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {r[0] for r in rows if r[1] not in (marked, junk)}
+
+
 @pytest.mark.parametrize("job", [exact_dedup.exact_duplicates, quality_rules.apply_rules])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
