@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the domains' tokens meet their targets."""
     labelled = source_mixing.labelled_domains(docs, read_table(spark, tables_dir, "labels"))
-    return source_mixing.mix_documents(docs, source_mixing.fit_mixture(docs, labelled, "lang"))
+    return source_mixing.mix_documents(docs, source_mixing.fit_mixture(docs, labelled, "lang", read_tokenizer()))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

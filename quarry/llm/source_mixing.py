@@ -6,7 +6,8 @@ tokens of the domains come nearest to the targets, in least squares, found by pr
 a rate of 1. A step subtracts the same small vector, weighted by the document's probabilities, from all
 rates, so only the list of these vectors and the domains' totals pass through the Spark driver.
 
-Tokens are counted as words. Domains are languages unless another column is named, and by default the
+Tokens are those of a tokenizer file, since languages differ in how many tokens a word takes. They are
+counted once, before the steps. Domains are languages unless another column is named, and by default the
 target of a domain grows with a power below 1 of its share, which strengthens small domains.
 
 Odd input: null and empty texts have no tokens and keep the rate 1; null ids and repeated rows pass through; an empty
@@ -26,6 +27,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.llm.labelled_samples import sample_by_label
 from quarry.llm.ngram_models import BUCKETS, class_counts, log_probabilities, trigrams
+from quarry.llm.token_counts import count_texts
+from quarry.llm.tokenizer_file import read_tokenizer
 from quarry.llm.word_arrays import mix, slices, word_hashes, word_starts
 from quarry.session import cut_lineage, read_table
 
@@ -45,20 +48,20 @@ class MixingModel:
     table: np.ndarray
     steps: list[np.ndarray] = field(default_factory=list)
 
-    def memberships(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words of each text, and its probability for each domain."""
+    def memberships(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each text's probability for each domain."""
         starts = word_starts(data, ends)
-        n_words = np.diff(np.searchsorted(starts, ends))
         cut = np.cumsum(np.r_[np.zeros((1, len(self.domains))), self.table[trigrams(data, starts)]], axis=0, dtype=float)
         # Trigrams of a text depend on each other; the square root keeps the probabilities soft.
         total = np.diff(cut[ends], axis=0) / np.sqrt(np.maximum(np.diff(ends), 1))[:, None]
         odds = np.exp(total - total.max(axis=1, keepdims=True))
-        return n_words, odds / odds.sum(axis=1, keepdims=True)
+        return odds / odds.sum(axis=1, keepdims=True)
 
-    def rates(self, n_words: np.ndarray, member: np.ndarray) -> np.ndarray:
-        rate = np.ones(len(n_words))
+    def rates(self, size: np.ndarray, member: np.ndarray) -> np.ndarray:
+        """Rates of texts; those of ``size`` 0, in tokens or bytes, keep the rate 1."""
+        rate = np.ones(len(size))
         for step in self.steps:
-            rate = np.where(n_words > 0, np.maximum(0, rate - member @ step), 1)
+            rate = np.where(size > 0, np.maximum(0, rate - member @ step), 1)
         return rate
 
 
@@ -69,20 +72,24 @@ def fit_domains(labelled: DataFrame, domain_col: str, text_col: str = "text") ->
     return MixingModel(list(counts), table - table.mean(axis=1, keepdims=True))
 
 
-def memberships(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_words`` and ``member``, the probabilities in the order of ``model.domains``."""
+def memberships(
+    docs: DataFrame, model: MixingModel, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``id_col``, ``n_tokens`` and ``member``, the probabilities in the order of ``model.domains``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}
         for batch in batches:
+            n_tokens = count_texts(batch.column(1), known, tokenizer_json)
             for first, data, ends in slices(batch.column(1)):
-                n_words, member = model.memberships(data, ends)
+                member = model.memberships(data, ends)
+                own = [column.slice(first, len(member)) for column in (batch.column(0), n_tokens)]
                 yield pa.record_batch(
-                    [batch.column(0).slice(first, len(n_words)), pa.array(n_words), pa.array(list(member), pa.list_(pa.float64()))],
-                    names=[id_col, "n_words", "member"],
+                    [*own, pa.array(list(member), pa.list_(pa.float64()))], names=[id_col, "n_tokens", "member"]
                 )
 
     rows = docs.select(F.col(id_col), F.col(text_col))
-    return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_words long, member array<double>")
+    return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_tokens long, member array<double>")
 
 
 def _members(batch: pa.RecordBatch, k: int) -> np.ndarray:
@@ -96,12 +103,12 @@ def _totals(found: DataFrame, model: MixingModel) -> tuple[np.ndarray, np.ndarra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((k, k + 1))
         for batch in batches:
-            n_words, member = batch.column("n_words").to_numpy(), _members(batch, k)
-            total[:, 0] += member.T @ (n_words * model.rates(n_words, member))
-            total[:, 1:] += (member * n_words[:, None]).T @ member
+            n_tokens, member = batch.column("n_tokens").to_numpy(), _members(batch, k)
+            total[:, 0] += member.T @ (n_tokens * model.rates(n_tokens, member))
+            total[:, 1:] += (member * n_tokens[:, None]).T @ member
         yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "part"])
 
-    sums = found.select("n_words", "member").mapInArrow(run, "at long, part double").groupBy("at").agg(F.sum("part").alias("total"))
+    sums = found.select("n_tokens", "member").mapInArrow(run, "at long, part double").groupBy("at").agg(F.sum("part").alias("total"))
     out = np.zeros(k * (k + 1))
     for r in sums.collect():  # one number for each pair of domains
         out[r["at"]] = r.total
@@ -131,7 +138,7 @@ def rated(found: DataFrame, model: MixingModel, id_col: str = "doc_id") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate = model.rates(batch.column("n_words").to_numpy(), _members(batch, len(model.domains)))
+            rate = model.rates(batch.column("n_tokens").to_numpy(), _members(batch, len(model.domains)))
             yield pa.record_batch([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
 
     return found.mapInArrow(run, StructType([*found.schema, StructField("rate", DoubleType())]))
@@ -143,11 +150,11 @@ def mix_documents(docs: DataFrame, model: MixingModel, text_col: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, ends in slices(batch.column(text_col)):
-                n_words, member = model.memberships(data, ends)
+                member = model.memberships(data, ends)
                 words, bounds = word_hashes(data, ends)
                 total = np.r_[np.uint64(0), np.cumsum(words, dtype=np.uint64)]
                 uniform = mix(total[bounds[1:]] - total[bounds[:-1]]) / 2.0**64
-                copies = np.floor(model.rates(n_words, member) + uniform).astype(int)
+                copies = np.floor(model.rates(np.diff(ends), member) + uniform).astype(int)
                 yield batch.slice(first, len(copies)).take(pa.array(np.repeat(np.arange(len(copies)), copies)))
 
     return docs.mapInArrow(run, docs.schema)
@@ -162,15 +169,15 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, domain_col: str = "lang
     )
 
 
-def fit_mixture(docs: DataFrame, labelled: DataFrame, domain_col: str) -> MixingModel:
+def fit_mixture(docs: DataFrame, labelled: DataFrame, domain_col: str, tokenizer_json: str) -> MixingModel:
     """A model that ``mix_documents`` can apply to ``docs``; without labelled texts it keeps every row once."""
     model = fit_domains(labelled, domain_col)
-    return fit_rates(cut_lineage(memberships(docs, model)), model)
+    return fit_rates(cut_lineage(memberships(docs, model, tokenizer_json)), model)
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each document should appear, with its words and domain probabilities."""
+    """How often each document should appear, with its tokens and domain probabilities."""
     docs = read_table(spark, tables_dir, "documents")
     model = fit_domains(labelled_domains(docs, read_table(spark, tables_dir, "labels")), "lang")
-    found = cut_lineage(memberships(docs, model))
+    found = cut_lineage(memberships(docs, model, read_tokenizer()))
     return rated(found, fit_rates(found, model))

@@ -114,6 +114,16 @@ def grouped_texts(texts: pa.Array, most_chars: int) -> Iterator[list[str]]:
         yield group
 
 
+def count_texts(texts: pa.Array, known: dict[str, int], tokenizer_json: str) -> pa.Array:
+    """Tokens of each text. ``known`` remembers pieces from one call to the next."""
+    counts: list[int] = []
+    for group in grouped_texts(texts, GROUP_CHARS):
+        if len(known) > REMEMBERED_PIECES:
+            known.clear()
+        counts += _count(group, known, tokenizer_json)
+    return pa.array(counts, pa.int64())
+
+
 def token_counts(
     docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -123,13 +133,9 @@ def token_counts(
         known: dict[str, int] = {}
         for batch in batches:
             ids, texts = batch.columns
-            counts: list[int] = []
-            for group in grouped_texts(texts, GROUP_CHARS):
-                if len(known) > REMEMBERED_PIECES:
-                    known.clear()
-                counts += _count(group, known, tokenizer_json)
+            counts = count_texts(texts, known, tokenizer_json)
             n_bytes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
-            yield pa.record_batch([ids, n_bytes, pa.array(counts, pa.int64())], names=[id_col, "n_bytes", "n_tokens"])
+            yield pa.record_batch([ids, n_bytes, counts], names=[id_col, "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(id_col), F.col(text_col))
     schema = StructType(

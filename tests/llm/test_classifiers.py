@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from quarry.llm import language_id, quality_resampling, source_mixing, toxicity
+from quarry.llm import language_id, quality_resampling, source_mixing, token_counts, toxicity
+from quarry.llm.tokenizer_file import read_tokenizer
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["schu", "ung", "ver", "zö"], "cc": ["дом", "ва", "ли"]}
 SCHEMA = "doc_id long, text string, lang string, score string, selected string"
@@ -89,13 +90,15 @@ def test_rates_meet_the_targets(spark):
     docs = spark.createDataFrame([*documents(rng, 300), *ODD], SCHEMA)
     labels = docs.where("doc_id < 100").select("doc_id")
     model = source_mixing.fit_domains(source_mixing.labelled_domains(docs, labels), "lang")
-    found = source_mixing.memberships(docs, model)
+    found = source_mixing.memberships(docs, model, read_tokenizer())
     targets = {"aa": 5.0, "bb": 1.0, "cc": 2.0}
     source_mixing.fit_rates(found, model, targets)
     rows = source_mixing.rated(found, model).collect()
-    total = sum(r.n_words for r in rows)
+    counted = token_counts.token_counts(docs, read_tokenizer()).collect()
+    assert sorted((r.doc_id or -1, r.n_tokens) for r in rows) == sorted((r.doc_id or -1, r.n_tokens) for r in counted)
+    total = sum(r.n_tokens for r in rows)
     for k, domain in enumerate(model.domains):
-        assert sum(r.rate * r.n_words * r.member[k] for r in rows) == pytest.approx(total * targets[domain] / 8, rel=1e-3)
+        assert sum(r.rate * r.n_tokens * r.member[k] for r in rows) == pytest.approx(total * targets[domain] / 8, rel=1e-3)
     assert min(r.rate for r in rows) >= 0 and len(rows) == 300 + len(ODD)
     mixed = source_mixing.mix_documents(docs, model)
     assert mixed.columns == docs.columns
