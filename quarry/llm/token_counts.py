@@ -1,7 +1,7 @@
 """Token counts of whole texts by rank-synchronous merging.
 
-The words of many texts are held together as one ragged numpy array of symbols. In
-each round every word's lowest-ranked adjacent pair is merged, in all words at once
+Texts are cut into pieces, and only pieces that a task hasn't met yet are merged. Their
+words are held together as one ragged numpy array of symbols. In each round every word's lowest-ranked adjacent pair is merged, in all words at once
 and at all its places in the word; what is left when no word has a known pair are the
 tokens, which are only counted. The work is one pass over the documents without a shuffle.
 
@@ -22,13 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from quarry.llm.piece_arrays import PieceMemory, piece_hashes, piece_starts
 from quarry.llm.tokenizer_file import read_tokenizer, vocabulary
+from quarry.llm.word_arrays import slices
 from quarry.session import read_table
 
-#: Characters of text whose new words are merged together.
-GROUP_CHARS = 2_000_000
-#: Pieces whose counts a worker remembers; beyond it the memory is emptied.
-REMEMBERED_PIECES = 1_000_000
 CONTEXT_TOKENS = 1024
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -89,39 +87,30 @@ def _pair_ranks(tokenizer_json: str) -> PairRanks:
     return PairRanks(tokenizer_json)
 
 
-def _count(texts: list[str], known: dict[str, int], tokenizer_json: str) -> list[int]:
-    vocab, ranks = vocabulary(tokenizer_json), _pair_ranks(tokenizer_json)
-    pieces = [vocab.pieces(text) for text in texts]
-    new = list(set().union(*pieces).difference(known)) if pieces else []
-    words = [vocab.words(p) if p not in vocab.special else [] for p in new]
-    if distinct := list({w for ws in words for w in ws}):
-        size = dict(zip(distinct, ranks.count_symbols(distinct).tolist(), strict=True))
-        known.update((p, sum(map(size.__getitem__, ws))) for p, ws in zip(new, words, strict=True))
-    known.update({p: 1 for p in new if p in vocab.special})
-    return [sum(map(known.__getitem__, p)) for p in pieces]
-
-
-def grouped_texts(texts: pa.Array, most_chars: int) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``most_chars`` characters; null counts as empty."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= most_chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
-def count_texts(texts: pa.Array, known: dict[str, int], tokenizer_json: str) -> pa.Array:
-    """Tokens of each text. ``known`` remembers pieces from one call to the next."""
-    counts: list[int] = []
-    for group in grouped_texts(texts, GROUP_CHARS):
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        counts += _count(group, known, tokenizer_json)
-    return pa.array(counts, pa.int64())
+class TokenCounter:
+    """Counts the tokens of texts and remembers the counts of pieces from one call to the next."""
+
+    def __init__(self, tokenizer_json: str):
+        self.vocab, self.ranks, self.known = vocabulary(tokenizer_json), _pair_ranks(tokenizer_json), PieceMemory()
+
+    def _pieces(self, pieces: list[str]) -> np.ndarray:
+        words = [[] if p in self.vocab.special else self.vocab.words(p) for p in pieces]
+        distinct = list({w for ws in words for w in ws})
+        size = dict(zip(distinct, self.ranks.count_symbols(distinct).tolist() if distinct else [], strict=True))
+        return np.array([sum(map(size.__getitem__, ws)) if ws else 1 for ws in words], np.int64)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text; null counts as empty."""
+        counts = [np.zeros(0, np.int64)]
+        for _, data, ends in slices(texts):
+            starts = piece_starts(data, ends, self.vocab)
+            total = np.zeros(len(starts) + 1, np.int64)
+            if len(starts):
+                cut = np.r_[starts, len(data)]
+                new = lambda at: self._pieces([data[cut[k] : cut[k + 1]].tobytes().decode() for k in at.tolist()])
+                total[1:] = np.cumsum(self.known.find(piece_hashes(data, starts), new))
+            counts.append(np.diff(total[np.searchsorted(starts, ends)]))
+        return np.concatenate(counts)
 
 
 def token_counts(
@@ -130,10 +119,10 @@ def token_counts(
     """``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        counter = TokenCounter(tokenizer_json)
         for batch in batches:
             ids, texts = batch.columns
-            counts = count_texts(texts, known, tokenizer_json)
+            counts = pa.array(counter.count(texts))
             n_bytes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
             yield pa.record_batch([ids, n_bytes, counts], names=[id_col, "n_bytes", "n_tokens"])
 

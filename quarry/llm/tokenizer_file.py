@@ -1,4 +1,4 @@
-"""Reading a byte-level BPE tokenizer file and cutting texts into cacheable pieces.
+"""Reading a byte-level BPE tokenizer file, and its rule for splitting text into words.
 
 The file is the JSON format of the ``tokenizers`` library. It is read on the Spark
 driver and travels to the tasks as text (a few MB, fixed by the file), so executors
@@ -13,10 +13,6 @@ import re
 from functools import lru_cache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-#: A character of the private use area, used to mark cuts; texts that hold it take the slower way.
-_MARK = "\ue000"
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S)(?= )")
 #: The byte-level split rule, as it reads for ASCII text.
 _ASCII_WORDS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
@@ -54,21 +50,12 @@ class Vocabulary:
         if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
             raise ValueError("special tokens with their own matching rules are not supported")
         self.special = special
-        self._special_cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
+        longest_first = sorted((t.encode() for t in special), key=len, reverse=True)
+        #: Finds special tokens in UTF-8; without any, it finds nothing.
+        self.special_bytes = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._ascii = dict(enumerate(byte_symbols()[:128]))
         self._words = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
 
-    def pieces(self, text: str) -> list[str]:
-        """Cut ``text`` where tokens never reach across, so that each piece can be encoded alone.
-
-        Cuts lie before every blank that follows a visible character, and around special
-        tokens, which become pieces of their own.
-        """
-        if any(token in text for token in self.special):
-            parts = self._special_cut.split(text)
-            return [p for k, part in enumerate(parts) if part for p in ([part] if k % 2 else _cut(part))]
-        return _cut(text) if text else []
-
     def words(self, piece: str) -> list[str]:
         """The piece's words by the file's own split rule, spelled in byte symbols."""
         if piece.isascii():
@@ -76,13 +63,6 @@ class Vocabulary:
         return [word for word, _ in self._words(piece)]
 
 
-def _cut(text: str) -> list[str]:
-    if _MARK in text or _SPACE_AFTER_SPACE.search(text):
-        return _CUT.split(text)
-    pieces = text.replace(" ", _MARK + " ").split(_MARK)
-    return pieces if pieces[0] else pieces[1:]
-
-
 @lru_cache(maxsize=2)
 def vocabulary(tokenizer_json: str) -> Vocabulary:
     """One parsed vocabulary for all tasks of a Python worker."""
