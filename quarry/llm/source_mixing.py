@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.llm.labelled_samples import sample_by_label
 from quarry.llm.ngram_models import BUCKETS, class_counts, log_probabilities, trigrams
-from quarry.llm.token_counts import TokenCounter
+from quarry.llm.token_counts import token_counter
 from quarry.llm.tokenizer_file import read_tokenizer
 from quarry.llm.word_arrays import mix, slices, word_hashes, word_starts
 from quarry.session import cut_lineage, read_table
@@ -78,7 +78,7 @@ def memberships(
     """``id_col``, ``n_tokens`` and ``member``, the probabilities in the order of ``model.domains``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer_json)
+        counter = token_counter(tokenizer_json)
         for batch in batches:
             n_tokens = pa.array(counter.count(batch.column(1)))
             for first, data, ends in slices(batch.column(1)):

@@ -113,13 +113,19 @@ class TokenCounter:
         return np.concatenate(counts)
 
 
+@lru_cache(maxsize=2)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker."""
+    return TokenCounter(tokenizer_json)
+
+
 def token_counts(
     docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer_json)
+        counter = token_counter(tokenizer_json)
         for batch in batches:
             ids, texts = batch.columns
             counts = pa.array(counter.count(texts))

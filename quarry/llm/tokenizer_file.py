@@ -13,6 +13,8 @@ import re
 from functools import lru_cache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+#: Below it lie the Latin letters, on which all versions of Unicode agree.
+_FIRST_OTHER_LETTER = "\u0250"
 #: The byte-level split rule, as it reads for ASCII text.
 _ASCII_WORDS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
@@ -53,13 +55,16 @@ class Vocabulary:
         longest_first = sorted((t.encode() for t in special), key=len, reverse=True)
         #: Finds special tokens in UTF-8; without any, it finds nothing.
         self.special_bytes = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._ascii = dict(enumerate(byte_symbols()[:128]))
+        self._symbols = dict(enumerate(byte_symbols()))
         self._words = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
 
     def words(self, piece: str) -> list[str]:
         """The piece's words by the file's own split rule, spelled in byte symbols."""
+        letters = piece.removeprefix(" ")
+        if letters.isalpha() and max(letters) < _FIRST_OTHER_LETTER:
+            return [piece.encode().decode("latin-1").translate(self._symbols)]
         if piece.isascii():
-            return [word.translate(self._ascii) for word in _ASCII_WORDS.findall(piece)]
+            return [word.translate(self._symbols) for word in _ASCII_WORDS.findall(piece)]
         return [word for word, _ in self._words(piece)]
 
 
