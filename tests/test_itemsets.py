@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,62 @@ def test_methods_agree_on_reviews(spark):
     assert set(son) <= local
 
 
+def _random_baskets(spark, seed):
+    draw = random.Random(seed)
+    baskets = [set(draw.choices("abcdefgh", [9, 8, 7, 6, 3, 3, 2, 1], k=draw.choice([1, 3, 8, 12]))) for _ in range(60)]
+    rows = [(k, word) for k, basket in enumerate(baskets) for word in basket]
+    return baskets, spark.createDataFrame(rows, "basket int, item string")
+
+
+@pytest.mark.parametrize("at_once", [100_000, 0])
+def test_supports_of_any_sets(spark, monkeypatch, at_once):
+    """No set has its subsets listed; one holds an unknown word, and one is empty."""
+    monkeypatch.setattr(mining, "COUNTED_AT_ONCE", at_once)
+    baskets, items = _random_baskets(spark, 1)
+    sets = ["ab", "abcd", "dha", "h", "az", "", "abcdefgh", "ab"]
+    got = mining.set_supports(items, spark.createDataFrame([(list(s),) for s in sets], "items array<string>"))
+    assert _sets(got) == {tuple(s): sum(set(s) <= b for b in baskets) for s in sets if s}
+
+
+@pytest.mark.parametrize("threshold", [6, 15, 61])
+def test_candidates_of_every_size(spark, threshold):
+    baskets, items = _random_baskets(spark, 2)
+    support = lambda s: sum(s <= b for b in baskets)
+    frequent, want = [frozenset(w) for w in "abcdefgh" if support({w}) >= threshold], {}
+    while frequent:
+        unions = {a | b for a in frequent for b in frequent if len(a | b) == len(a) + 1}
+        want |= {tuple(sorted(u)): (len(u), support(u), support(u) >= threshold) for u in unions}
+        frequent = [u for u in unions if support(u) >= threshold]
+    got = mining.candidate_supports(items, threshold).collect()
+    assert {tuple(r["items"]): (r["size"], r["support"], r["frequent"]) for r in got} == want
+    assert len(got) == len(want)
+    singles = {(w,): n for w in "abcdefgh" if (n := support({w})) >= threshold}
+    assert _sets(mining.apriori(items, threshold)) == singles | {s: n for s, (_, n, often) in want.items() if often}
+
+
+def test_association_rules(spark):
+    baskets, items = _random_baskets(spark, 3)
+    share = lambda s: sum(set(s) <= b for b in baskets) / len(baskets)
+    sets = mining.apriori(items, 20)
+    got = {(tuple(r.antecedent), r.consequent): r for r in mining.association_rules(sets, len(baskets)).collect()}
+    assert set(got) == {(tuple(w for w in s if w != c), c) for s in _sets(sets) if len(s) > 1 for c in s} != set()
+    for (before, word), rule in got.items():
+        both = share({*before, word})
+        assert rule.support == round(both * len(baskets))
+        assert rule.confidence == pytest.approx(both / share(before)) and rule.lift == pytest.approx(both / share(before) / share(word))
+
+
+def test_review_candidates_match_the_other_jobs(spark):
+    folder = tables("sf0.01")
+    rows = plans.candidate_itemset_supports(spark, folder).collect()
+    pairs = {(r.word_a, r.word_b): r.support for r in plans.pair_supports(spark, folder).collect()}
+    assert {tuple(r["items"]): r["support"] for r in rows if r["size"] == 2} == pairs
+    assert {tuple(r["items"]) for r in rows if r["size"] == 3} == {tuple(r["items"]) for r in plans.candidate_triples(spark, folder).collect()}
+    rules = plans.word_association_rules(spark, folder)
+    assert rules.count() == sum(r["size"] for r in rows if r["frequent"])
+    assert rules.filter("confidence <= 0 OR confidence > 1").isEmpty()
+
+
 def test_size_report_layout(spark):
     items = _small(spark)
     report = {r["size"]: r for r in mining.size_report(mining.apriori(items, 3)).collect()}
