@@ -16,6 +16,8 @@ RANK = 10
 ITERATIONS = 10
 REGULARISATION = 0.5
 SEED = 19
+# Users and businesses are cut into at least so many blocks, or one for each core of the cluster.
+FEWEST_BLOCKS = 10
 SPAN = 5.0
 OFFSET = 1.0
 
@@ -37,9 +39,10 @@ def fit_als(train: DataFrame, dictionary: DataFrame, rank: int = RANK, iteration
     from pyspark.ml.recommendation import ALS
 
     encoded = encode(train.select("user_id", "business_id", "rating"), dictionary)
+    blocks = max(FEWEST_BLOCKS, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="u", itemCol="b",
-        ratingCol="rating", implicitPrefs=False, coldStartStrategy="nan", nonnegative=False,
+        numUserBlocks=blocks, numItemBlocks=blocks, ratingCol="rating", implicitPrefs=False, coldStartStrategy="nan", nonnegative=False,
     )
     return als.fit(encoded.select("u", "b", F.col("rating").cast("float").alias("rating")))
 
@@ -69,3 +72,17 @@ def factors(model, dictionary: DataFrame) -> DataFrame:
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").alias("idx"), "features")
     items = model.itemFactors.select(F.lit("business").alias("kind"), F.col("id").alias("idx"), "features")
     return users.unionByName(items).join(ids, ["kind", "idx"]).select("kind", "id", "idx", "features")
+
+
+def score_saved(saved: DataFrame, pairs: DataFrame, fallback: float) -> DataFrame:
+    """``user_id, business_id, cold, score`` of ``pairs`` from saved ``factors`` alone, without the model.
+
+    A pair's score is the dot product of its two factor vectors; ``fallback`` stands for pairs with an unknown id.
+    """
+    def side(kind: str, key: str) -> DataFrame:
+        return saved.filter(F.col("kind") == kind).select(F.col("id").alias(key), F.col("features").alias(f"_{kind}"))
+
+    known = pairs.join(side("user", "user_id"), "user_id", "left").join(side("business", "business_id"), "business_id", "left")
+    products = F.zip_with("_user", "_business", lambda a, b: a.cast("double") * b)
+    score = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    return known.select("user_id", "business_id", score.isNull().alias("cold"), F.coalesce(score, F.lit(fallback).cast("double")).alias("score"))

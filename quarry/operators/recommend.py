@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.pairs import co_occurrence, grid_join
+from quarry.operators.ranking import top_rows
+from quarry.session import cut_lineage
 
 USER = "user_id"
 BUSINESS = "business_id"
@@ -98,6 +100,29 @@ def directed_similarity(ratings: DataFrame, entity: str, group: str, sources: Da
     return _cosine(pairs, norms.select(entity, "norm"))
 
 
+def recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` businesses without a rating of theirs that similar businesses speak for most.
+
+    The score is the business's mean plus the weighted mean of how far the user's ratings of similar businesses lie
+    above those businesses' means. Columns ``user_id, rank, business_id, neighbors, score``.
+    """
+    means = cut_lineage(mean_ratings(ratings, BUSINESS).select(BUSINESS, "mean_rating"))
+    matrix = cut_lineage(rating_matrix(ratings).join(means, BUSINESS).select(USER, BUSINESS, (F.col("rating") - F.col("mean_rating")).alias("centred")))
+    norms = matrix.groupBy(BUSINESS).agg(F.sqrt(F.sum(F.col("centred") * F.col("centred"))).alias("norm"))
+    alike = _cosine(co_occurrence(matrix, USER, BUSINESS, "centred"), norms).filter(F.round("sim", SIM_DECIMALS) > 0)
+    ways = F.array(*(F.struct(F.col(a).alias("_rated"), F.col(b).alias("_other")) for a, b in (("entity_a", "entity_b"), ("entity_b", "entity_a"))))
+    directed = cut_lineage(alike.select("sim", F.inline(ways)))
+    rated = matrix.select(USER, F.col(BUSINESS).alias("_rated"), "centred")
+    scores = grid_join(rated, directed, "_rated", USER, "_other").groupBy(USER, F.col("_other").alias(BUSINESS)).agg(
+        F.count(F.lit(1)).alias("neighbors"), (F.sum(F.col("sim") * F.col("centred")) / F.sum("sim")).alias("_above")
+    )
+    fresh = scores.join(matrix.select(USER, BUSINESS), [USER, BUSINESS], "left_anti").join(means, BUSINESS)
+    scored = fresh.select(USER, BUSINESS, "neighbors", (F.col("mean_rating") + F.col("_above")).alias("score"))
+    # Scores equal to 9 decimals are ties, whatever their last bits.
+    best = top_rows(scored, [USER], [F.round("score", SIM_DECIMALS).desc(), F.col(BUSINESS)], k, spread=BUSINESS)
+    return best.select(USER, "rank", BUSINESS, "neighbors", "score")
+
+
 def targets(train: DataFrame, test: DataFrame) -> DataFrame:
     """Distinct holdout pairs with flags telling whether the user and the business occur in training."""
     users = train.select(USER).distinct().withColumn("user_known", F.lit(True))

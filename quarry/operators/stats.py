@@ -12,6 +12,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import string_hash
 from quarry.session import cut_lineage
 
 
@@ -75,6 +76,29 @@ def partitioned_count(df: DataFrame, key: str, partitions: int, name: str = "cou
     )
 
 
+def spread_by_hash(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Rows in ``partitions`` partitions, each key in that of its JVM string hash, as partitioners outside SQL place it."""
+    place = F.pmod(string_hash(F.col(key)), F.lit(partitions))
+    return df.withColumn("_partition", place).repartitionById(partitions, "_partition").drop("_partition")
+
+
+def partition_sizes(df: DataFrame, key: str, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Rows in each partition as ``df`` lies (``standard``) and spread by ``key`` (``partition``), and a line for each layout.
+
+    A line reads ``label,size,size,...,elapsed milliseconds``, where the time is that of laying out and counting the rows.
+    """
+    sizes, lines = [], []
+    for place, (label, laid_out) in enumerate((("standard", df), ("partition", spread_by_hash(df, key, partitions)))):
+        start = time.perf_counter()
+        profile = cut_lineage(partition_profile(laid_out))
+        elapsed = round((time.perf_counter() - start) * 1000)
+        ordered = F.transform(F.array_sort(F.collect_list(F.struct("partition", "rows"))), lambda p: p["rows"].cast("string"))
+        fields = F.concat(F.array(F.lit(label)), ordered, F.array(F.lit(str(elapsed))))
+        sizes.append(profile.select(F.lit(label).alias("layout"), "partition", "rows"))
+        lines.append(profile.agg(F.array_join(fields, ",").alias("line")).withColumn("place", F.lit(place)))
+    return sizes[0].unionByName(sizes[1]), lines[0].unionByName(lines[1])
+
+
 def _timed(action) -> float:
     start = time.perf_counter()
     action()

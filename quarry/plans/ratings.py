@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import evaluate, recommend
 from quarry.operators.dense_index import dense_index
-from quarry.session import read_table, scratch_dir
+from quarry.session import cut_lineage, read_table, scratch_dir
 from quarry.sources import ratings as rating_source
 from quarry.sources import reports
 
@@ -161,6 +161,18 @@ def similar_businesses_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= 10)
 
 
+def recommend_businesses(train: DataFrame, path: str) -> DataFrame:
+    """Write every user's recommendations to ``path`` and return them from there."""
+    recommend.recommendations(train).write.mode("errorifexists").parquet(path)
+    return train.sparkSession.read.parquet(path)
+
+
+def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user, the ten unrated businesses with the highest expected rating."""
+    train = rating_source.clean(read_table(spark, tables_dir, "ratings_train"))
+    return recommend_businesses(train, scratch_dir(spark, "recommendations"))
+
+
 def _neighbours(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     train, test = clean_tables(spark, tables_dir)
     return recommend.neighbors(train, test, entity, NEIGHBOURS_K).select(
@@ -347,6 +359,18 @@ WHERE rank <= 10
 """
 
 
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""{_similarity_ctes('business_id', 'user_id')},
+scores AS (SELECT c.g AS user_id, s.a AS business_id, count(*) AS neighbors, sum(s.sim * c.c) / sum(s.sim) AS above
+           FROM centred c JOIN sims s ON s.b = c.e WHERE round(s.sim, 9) > 0 GROUP BY 1, 2),
+fresh AS (SELECT s.user_id, s.business_id, neighbors, mu + above AS score
+          FROM scores s JOIN means ON means.e = s.business_id
+          WHERE NOT EXISTS (SELECT 1 FROM matrix m WHERE m.user_id = s.user_id AND m.business_id = s.business_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, business_id, neighbors, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, business_id) AS rank FROM fresh)
+WHERE rank <= 10
+"""
+
+
 def _neighbours_ctes(entity: str, group: str) -> str:
     """Ranked neighbours: ``entity`` is the similarity axis, ``group`` the shared coordinate."""
     return f"""{_similarity_ctes(entity, group)},
@@ -512,3 +536,25 @@ def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     model.write().save(f"{out}/model")
     factorize.factors(model, dictionary).write.mode("errorifexists").parquet(f"{out}/factors")
     return spark.read.parquet(f"{out}/factors")
+
+
+
+def als_saved_factor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every distinct holdout pair, worked out from the saved factors without the model."""
+    from quarry.operators import factorize
+
+    saved = als_factors(spark, tables_dir)
+    train, test = clean_tables(spark, tables_dir)
+    mu = recommend.global_mean(train).first()["global_mean"]
+    return factorize.score_saved(saved, test.select("user_id", "business_id").distinct(), mu)
+
+
+def als_error_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE and error histogram of the rescaled scores over all holdout rows."""
+    from quarry.operators import factorize
+
+    test = rating_source.clean(read_table(spark, tables_dir, "ratings_test"))
+    scores = cut_lineage(als_saved_factor_scores(spark, tables_dir))
+    scored = evaluate.scored_rows(test, factorize.rescale_min_max(scores, "score"))
+    # The overall figures are a single row.
+    return evaluate.error_histogram(scored).join(F.broadcast(evaluate.rmse(scored)), F.lit(True))

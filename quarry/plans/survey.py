@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import parse_decimal
 from quarry.functions.salary import annual_salary, is_salary_answer
 from quarry.operators import sketches, stats
 from quarry.session import read_table, scratch_dir
-from quarry.sources import reports, survey
+from quarry.sources import files, reports, survey
 
 HASH_PARTITIONS = 2
 
@@ -179,6 +180,67 @@ def survey_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.partition_skew_report(qualifying, "country", HASH_PARTITIONS)
 
 
+def partition_sizes(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Rows in each partition before and after spreading by country, also written to ``path`` as a line for each layout."""
+    qualifying = survey.qualifying_responses(_responses(spark, tables_dir)).select("country")
+    sizes, lines = stats.partition_sizes(qualifying, "country", HASH_PARTITIONS)
+    reports.write_lines(lines, path, ["place"], single_file=True)
+    return sizes
+
+
+def survey_partition_skew_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly the salary answers lie over partitions, as they are and spread by country."""
+    return partition_sizes(spark, tables_dir, scratch_dir(spark, "partition_sizes"))
+
+
+def read_salary_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of both written reports, with their fields as columns."""
+    number = lambda k: F.try_element_at(F.split("_numbers", ","), F.lit(k))
+    parts = []
+    for report in ("counts", "stats"):
+        lines = files.read_documents(spark, f"{folder}/{report}").select(
+            F.lit(report).alias("report"),
+            F.col("doc_id").alias("line_no"),
+            F.when(F.startswith("text", F.lit('"')), F.regexp_extract("text", r'^"(.*)"', 1)).otherwise(F.substring_index("text", ",", 1)).alias("label"),
+            F.regexp_extract("text", r"([0-9.,-]*)$", 1).alias("_numbers"),  # begins with the comma after the label
+        )
+        parts.append(
+            lines.select(
+                "report", "line_no", "label", number(2).cast("long").alias("responses"), number(3).cast("long").alias("min_salary"),
+                number(4).cast("long").alias("max_salary"), number(5).cast("double").alias("mean_salary"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def write_salary_reports(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Write the reports ``counts`` and ``stats`` into ``folder``, and return what can be read there."""
+    responses = _responses(spark, tables_dir)
+    survey.validate_layout(responses, _columns(spark, tables_dir))
+    write_salary_counts_report(salary_counts(responses), f"{folder}/counts")
+    write_salary_stats_report(salary_stats(responses), f"{folder}/stats")
+    return read_salary_reports(spark, folder)
+
+
+def survey_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both salary reports as they stand in their files."""
+    return write_salary_reports(spark, tables_dir, scratch_dir(spark, "salary_reports"))
+
+
+def survey_language_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents and median yearly salary of every programming language."""
+    people = survey.distinct_responses(_responses(spark, tables_dir))
+    named = F.filter(F.array_distinct(F.split("languages_worked_with", ";", -1)), lambda x: ~x.isin("", "NA"))
+    salary = parse_decimal(F.regexp_replace("converted_salary", ",", ""))
+    # Equal salaries are counted first, so that the median needs each different one only once.
+    counts = people.select(F.explode(named).alias("language"), salary.alias("salary")).groupBy("language", "salary").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("language").agg(
+        F.sum("n").alias("respondents"),
+        F.coalesce(F.sum(F.when(F.col("salary").isNotNull(), F.col("n"))), F.lit(0)).alias("with_salary"),
+        F.percentile("salary", 0.5, F.col("n")).alias("median_salary"),
+    )
+
+
 def approx_respondents_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct respondents per country, exact for small countries."""
     return sketches.approx_distinct_by_key(
@@ -254,4 +316,17 @@ SELECT NULL AS country, true AS is_total, count(*), min(annual_salary), max(annu
 FROM q
 """
 
+LANGUAGE_SALARIES_SQL = f"""
+WITH people AS (SELECT DISTINCT respondent_id, languages_worked_with, converted_salary FROM survey_responses),
+named AS (
+  SELECT DISTINCT respondent_id, unnest(string_split(languages_worked_with, ';')) AS language,
+         trim(replace(converted_salary, ',', ''), {_BLANKS}) AS cleaned
+  FROM people
+), numbers AS (
+  SELECT language, CASE WHEN regexp_matches(cleaned, {_DECIMAL}) THEN CAST(cleaned AS DOUBLE) END AS salary FROM named
+)
+SELECT language, count(*) AS respondents, count(salary) AS with_salary, median(salary) AS median_salary
+FROM numbers WHERE language NOT IN ('', 'NA') GROUP BY language
+"""
+
 SURVEY_INGEST_SQL = "SELECT DISTINCT * FROM survey_responses"
