@@ -8,6 +8,7 @@ rows but still count in the corpus size, and appear as zero vectors downstream.
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,20 +93,41 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     return indexed.select("term", F.col("term_id").cast("int").alias("term_id"), "occurrences", "documents")
 
 
-def vector_summary(weights: DataFrame, docs: DataFrame, n_terms: int) -> DataFrame:
-    """Per document over the whole vocabulary: width, non-zero entries, L1 and L2 norms.
+def sparse_vectors(weights: DataFrame, docs: DataFrame, terms: DataFrame, n_terms: int) -> DataFrame:
+    """One vector per document over the whole vocabulary: ``doc_id, size, indices, values``.
 
-    Documents without feature rows are zero vectors.
+    ``terms`` numbers the vocabulary (``term, term_id``, from 0). The vectors are put together on the executors,
+    so the vocabulary never passes through the Spark driver. Zero weights are left out; a document without
+    feature rows has an empty vector.
     """
-    per_doc = weights.groupBy("doc_id").agg(
-        F.sum(F.when(F.col("weight") != 0, 1).otherwise(0)).alias("_nz"),
-        F.sum(F.abs("weight")).alias("_l1"),
-        F.sum(F.col("weight") * F.col("weight")).alias("_sq"),
+    numbers = terms.select("term", "term_id")
+    if n_terms <= BROADCAST_TERMS:
+        numbered = weights.join(F.broadcast(numbers), "term")
+    else:
+        numbered = grid_join(weights, numbers, "term", "doc_id", "term_id")
+    entry = F.struct(F.col("term_id").cast("int").alias("i"), F.col("weight").alias("w"))
+    entries = numbered.where(F.col("weight") != 0).groupBy("doc_id").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    return docs.select("doc_id").join(entries, "doc_id", "left").select(
+        "doc_id",
+        F.lit(n_terms).cast("int").alias("size"),
+        F.coalesce(F.col("_entries.i"), F.array().cast("array<int>")).alias("indices"),
+        F.coalesce(F.col("_entries.w"), F.array().cast("array<double>")).alias("values"),
     )
-    return docs.select("doc_id").join(per_doc, "doc_id", "left").select(
+
+
+def ml_vectors(vectors: DataFrame, column: str = "features") -> DataFrame:
+    """``doc_id`` and the sparse vectors as a column that Spark ML estimators take."""
+    to_vector = F.udf(Vectors.sparse, VectorUDT())
+    return vectors.select("doc_id", to_vector("size", "indices", "values").alias(column))
+
+
+def vector_summary(vectors: DataFrame) -> DataFrame:
+    """Per document: width of its vector, non-zero entries, L1 and L2 norms."""
+    zero = F.lit(0.0)
+    return vectors.select(
         "doc_id",
-        F.lit(n_terms).cast("int").alias("dims"),
-        F.coalesce("_nz", F.lit(0)).cast("int").alias("nonzero"),
-        F.coalesce("_l1", F.lit(0.0)).alias("l1"),
-        F.sqrt(F.coalesce("_sq", F.lit(0.0))).alias("l2"),
+        F.col("size").alias("dims"),
+        F.size("indices").alias("nonzero"),
+        F.aggregate("values", zero, lambda total, x: total + F.abs(x)).alias("l1"),
+        F.sqrt(F.aggregate("values", zero, lambda total, x: total + x * x)).alias("l2"),
     )

@@ -33,6 +33,7 @@ class Features:
     idf: DataFrame
     n_docs: int
     n_terms: int
+    n_entries: int
 
     def tfidf(self) -> DataFrame:
         return text.tfidf(self.counts, self.idf, self.n_terms)
@@ -42,8 +43,15 @@ def features(docs: DataFrame) -> Features:
     counts = text.term_counts(docs)
     n_docs = docs.count()
     idf = text.inverse_document_frequency(counts, n_docs)
-    n_terms = idf.count()
-    return Features(docs=docs, counts=counts, idf=idf, n_docs=n_docs, n_terms=n_terms)
+    # A term's document frequency is its number of feature rows.
+    sizes = idf.agg(F.count(F.lit(1)).alias("terms"), F.coalesce(F.sum("df"), F.lit(0)).alias("entries")).first()
+    return Features(docs=docs, counts=counts, idf=idf, n_docs=n_docs, n_terms=sizes["terms"], n_entries=sizes["entries"])
+
+
+def tfidf_vectors_of(f: Features) -> DataFrame:
+    """One sparse TF-IDF vector per document, its terms numbered from 0 in code-point order."""
+    terms = dense_index(f.idf.select("term"), "term", "term_id", unique=True)
+    return text.sparse_vectors(f.tfidf(), f.docs, terms, f.n_terms)
 
 
 def ingest_documents(lines: DataFrame, out_path: str) -> DataFrame:
@@ -89,8 +97,7 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = features(corpus(spark, tables_dir))
-    return text.vector_summary(f.tfidf(), f.docs, f.n_terms)
+    return text.vector_summary(tfidf_vectors_of(features(corpus(spark, tables_dir))))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

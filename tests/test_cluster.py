@@ -94,26 +94,65 @@ def test_library_jobs_cover_every_document(spark):
         assert sorted(r["cluster_id"] for r in report) == list(range(1, len(report) + 1))
 
 
-def test_ml_vectors_match_long_form_summary(spark):
-    from pyspark.ml.functions import vector_to_array
-
+def test_vectors_for_ml_hold_every_weight(spark):
     from quarry.operators import text as text_ops
-
-    f = features(spark.read.parquet(f"{tables('sf0.01')}/review_lines.parquet").select(
-        F.col("line_no").alias("doc_id"), "text"))
-    vectors, vocab = cluster.ml_tfidf_vectors(f.docs, f.idf, f.n_terms)
-    assert len(vocab) == f.n_terms
-    arrays = vectors.select("doc_id", vector_to_array("features").alias("v"))
-    got = {
-        r["doc_id"]: r for r in arrays.select(
-            "doc_id",
-            F.size("v").alias("dims"),
-            F.size(F.filter("v", lambda x: x != 0)).alias("nonzero"),
-            F.aggregate("v", F.lit(0.0), lambda acc, x: acc + F.abs(x)).alias("l1"),
-            F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x)).alias("l2"),
-        ).collect()
-    }
-    for r in text_ops.vector_summary(f.tfidf(), f.docs, f.n_terms).collect():
-        g = got[r["doc_id"]]
-        assert g["dims"] == r["dims"] and g["nonzero"] == r["nonzero"]
-        assert g["l1"] == pytest.approx(r["l1"], abs=1e-9) and g["l2"] == pytest.approx(r["l2"], abs=1e-9)
+    from quarry.plans.text import tfidf_vectors_of
+
+    lines = spark.read.parquet(f"{tables('odd')}/review_lines.parquet")
+    f = features(lines.select(F.col("line_no").alias("doc_id"), "text"))
+    terms = sorted(r.term for r in f.idf.select("term").collect())
+    want = {r.doc_id: {} for r in f.docs.collect()}
+    for r in f.tfidf().where("weight != 0").collect():
+        want[r.doc_id][r.term] = r.weight
+    vectors = {r.doc_id: r.features for r in text_ops.ml_vectors(tfidf_vectors_of(f)).collect()}
+    assert vectors.keys() == want.keys()
+    for doc_id, vector in vectors.items():
+        assert vector.size == len(terms)
+        assert {terms[i]: w for i, w in zip(vector.indices, vector.values)} == pytest.approx(want[doc_id])
+
+
+def _scatter(weights: pd.DataFrame, docs: list[int]) -> float:
+    """Sum of squared distances of the documents from their mean."""
+    mine = weights[weights["doc_id"].isin(docs)]
+    sums = mine.groupby("term")["weight"].sum()
+    return float((mine["weight"] ** 2).sum() - (sums**2).sum() / len(docs))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_library_assignments(spark, folder):
+    lines = spark.read.parquet(f"{tables(folder)}/review_lines.parquet")
+    weights = features(lines.select(F.col("line_no").alias("doc_id"), "text")).tfidf().toPandas()
+    doc_ids = sorted(r.line_no for r in lines.select("line_no").collect())
+    rows = plans.library_kmeans_assignments(spark, tables(folder)).toPandas()
+    for algorithm in ("K", "B"):
+        got = rows[rows["algorithm"] == algorithm]
+        assert sorted(got["doc_id"]) == doc_ids
+        assert sorted(got["cluster_id"].unique()) == list(range(1, got["cluster_id"].max() + 1))
+        assert 2 <= got["cluster_id"].max() <= 8
+        assert got["sq_distance"].min() >= 0
+        assert got["sq_distance"].sum() < _scatter(weights, doc_ids)
+        for _, members in got.groupby("cluster_id"):
+            assert members["sq_distance"].sum() >= _scatter(weights, list(members["doc_id"])) - 1e-6
+
+
+def _points(spark, texts: list[str]):
+    f = features(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return f, cluster.prepare(plans.feature_weights(f, "W"), f.docs, f.n_entries)
+
+
+@pytest.mark.parametrize("algorithm", ["K", "B"])
+@pytest.mark.parametrize("texts,clusters", [
+    # Made-up texts: three topics with copies, two kinds of text, one kind, only empty ones, none.
+    (["a a a a", "a a a a b", "c c c c", "c c c c d", "e e e e", "e e e e f"] * 5, 6),
+    (["a"] * 9 + ["b"], 2),
+    (["a b"] * 4, 1),
+    (["", " "], 1),
+    ([], 0),
+])
+def test_equal_texts_share_a_cluster(spark, algorithm, texts, clusters):
+    f, points = _points(spark, texts)
+    rows = plans.library_assignment(f, points, algorithm).collect()
+    assert len(rows) == len(texts)
+    assert len({r.cluster_id for r in rows}) == clusters
+    assert len({(" ".join(texts[r.doc_id].split()), r.cluster_id) for r in rows}) == clusters
+    assert sum(r.sq_distance for r in rows) == pytest.approx(0, abs=1e-9)

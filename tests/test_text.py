@@ -51,7 +51,7 @@ def test_known_tfidf(spark):
     # Each term occurs in 2 of 6 documents.
     assert weights[(0, "a")] == pytest.approx(2 / 3 * math.log(3))
     assert weights[(0, "b")] == pytest.approx(1 / 3 * math.log(3))
-    summary = {r["doc_id"]: r for r in text.vector_summary(f.tfidf(), f.docs, f.n_terms).collect()}
+    summary = {r["doc_id"]: r for r in text.vector_summary(plans.tfidf_vectors_of(f)).collect()}
     assert summary[4]["nonzero"] == 0 and summary[5]["l2"] == 0.0 and summary[5]["dims"] == 4
 
 
