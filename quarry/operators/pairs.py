@@ -79,7 +79,6 @@ def co_occurrence(
     group: str,
     entity: str,
     value: str | None = None,
-    left_entities: DataFrame | None = None,
     cell_rows: int | None = None,
 ) -> DataFrame:
     """Pairs of distinct entities that share at least one group.
@@ -88,25 +87,15 @@ def co_occurrence(
     shared`` (number of common groups) and, when ``value`` is given, ``dot`` =
     Σ over common groups of value_a · value_b.
 
-    Without ``left_entities`` each unordered pair appears once with
-    ``entity_a < entity_b``. With ``left_entities`` (a one-column DataFrame of
-    entity values) the result is directed: every ``entity_a`` in that set paired
-    with every other ``entity_b``.
+    Each unordered pair appears once with ``entity_a < entity_b``.
     """
     left = rows.select(
         F.col(group), F.col(entity).alias("entity_a"), *([F.col(value).alias("_va")] if value else [])
     )
-    if left_entities is not None:
-        wanted = left_entities.select(F.col(left_entities.columns[0]).alias("entity_a")).distinct()
-        left = left.join(wanted, "entity_a", "left_semi")
     right = rows.select(
         F.col(group), F.col(entity).alias("entity_b"), *([F.col(value).alias("_vb")] if value else [])
     )
-    joined = grid_join(left, right, group, "entity_a", "entity_b", cell_rows)
-    if left_entities is None:
-        joined = joined.filter(F.col("entity_a") < F.col("entity_b"))
-    else:
-        joined = joined.filter(F.col("entity_a") != F.col("entity_b"))
+    joined = grid_join(left, right, group, "entity_a", "entity_b", cell_rows).filter(F.col("entity_a") < F.col("entity_b"))
     aggs = [F.count(F.lit(1)).alias("shared")]
     if value:
         aggs.append(F.sum(F.col("_va") * F.col("_vb")).alias("dot"))

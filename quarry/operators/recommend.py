@@ -13,9 +13,10 @@ prediction are one lazy plan of joins, windows and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.dense_index import dense_index
 from quarry.operators.pairs import co_occurrence, grid_join
 from quarry.operators.ranking import top_rows
 from quarry.session import cut_lineage
@@ -93,13 +94,6 @@ def similarity(ratings: DataFrame, entity: str, group: str) -> DataFrame:
     return _cosine(pairs, norms.select(entity, "norm"))
 
 
-def directed_similarity(ratings: DataFrame, entity: str, group: str, sources: DataFrame) -> DataFrame:
-    """Centred cosine from every ``sources`` entity to every other entity it shares a group with."""
-    matrix, norms = centred_matrix(ratings, entity)
-    pairs = co_occurrence(matrix, group, entity, "centred", left_entities=sources)
-    return _cosine(pairs, norms.select(entity, "norm"))
-
-
 def recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every user, the ``k`` businesses without a rating of theirs that similar businesses speak for most.
 
@@ -141,7 +135,7 @@ def targets(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def neighbors(
-    train: DataFrame, test: DataFrame, entity: str, k: int = 10000, strategy: str | None = None
+    train: DataFrame, test: DataFrame, entity: str, k: int = 10000
 ) -> DataFrame:
     """Ranked positively similar neighbours for every known holdout pair.
 
@@ -151,15 +145,21 @@ def neighbors(
     The target itself counts when it is in the matrix (similarity 1 when its norm is
     non-zero). Ties in similarity go to the smaller neighbour id.
 
-    ``strategy`` picks how similarities are computed: ``"pairs"`` (every unordered
-    pair once), ``"directed"`` (pairs from the target entities only) or ``None`` to
-    choose ``pairs`` when at least half of the entities are targets.
+    The rating matrix is written once and serves every step. Its rows hold parts of unit vectors, so that a similarity
+    is a plain sum of products; pairs without a target are dropped before they are summed.
 
     Columns ``user_id, business_id, neighbor_id, sim, rank, neighbor_rating, neighbor_mean``.
     """
     group = USER if entity == BUSINESS else BUSINESS
     known = targets(train, test).filter(F.col("user_known") & F.col("business_known")).select(USER, BUSINESS)
     matrix, norms = centred_matrix(train, entity)
+    sources = known.select(entity).distinct().withColumn("_target", F.lit(True))
+    unit = F.when(F.col("norm") > 0, F.col("centred") / F.col("norm")).otherwise(0.0)
+    matrix = cut_lineage(
+        matrix.join(norms.select(entity, "norm"), entity).join(sources, entity, "left").select(
+            entity, group, "rating", "mean_rating", unit.alias("_unit"), F.coalesce("_target", F.lit(False)).alias("_target")
+        )
+    )
 
     # Candidates: the matrix entries reachable through the target's other coordinate.
     # A popular business (or busy user) pairs many targets with many ratings, so the
@@ -168,46 +168,47 @@ def neighbors(
         F.col(group),
         F.col(entity).alias("neighbor_id"),
         F.col("rating").alias("neighbor_rating"),
+        F.col("mean_rating").alias("neighbor_mean"),
     )
     candidates = grid_join(known, reachable, group, entity, "neighbor_id")
-    others = candidates.filter(F.col(entity) != F.col("neighbor_id"))
-    sources = known.select(entity).distinct()
-    if strategy not in (None, "pairs", "directed"):
-        raise ValueError(f"unknown similarity strategy {strategy!r}")
-    if strategy is None:
-        strategy = "pairs" if 2 * sources.count() >= train.select(entity).distinct().count() else "directed"
-    if strategy == "pairs":
-        # Most entities are targets: every unordered pair once, looked up by its
-        # (smaller, larger) key, is half the work of pairs directed from each target.
-        sims = similarity(train, entity, group).select(
-            F.col("entity_a").alias("_lo"), F.col("entity_b").alias("_hi"), "sim"
-        )
-        keyed = others.withColumn("_lo", F.least(entity, "neighbor_id")).withColumn(
-            "_hi", F.greatest(entity, "neighbor_id")
-        )
-        others = keyed.join(sims, ["_lo", "_hi"]).drop("_lo", "_hi")
-    else:
-        sims = directed_similarity(train, entity, group, sources).select(
-            F.col("entity_a").alias(entity), F.col("entity_b").alias("neighbor_id"), "sim"
-        )
-        others = others.join(sims, [entity, "neighbor_id"])
-    selves = (
-        candidates.filter(F.col(entity) == F.col("neighbor_id"))
-        .join(norms.select(F.col(entity), "norm"), entity)
-        .select(*candidates.columns, F.when(F.col("norm") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("sim"))
+    one, other = (
+        matrix.select(group, F.col(entity).alias(key), F.col("_unit").alias(f"_u{key}"), F.col("_target").alias(f"_t{key}"))
+        for key in ("_lo", "_hi")
     )
-    scored = others.unionByName(selves).filter(F.round("sim", SIM_DECIMALS) > 0)
-    # Similarities equal to 9 decimals are ties, whatever their last bits; ties go to the smaller id.
-    order = Window.partitionBy(USER, BUSINESS).orderBy(
-        F.round("sim", SIM_DECIMALS).desc(), F.col("neighbor_id")
+    pairs = grid_join(one, other, group, "_lo", "_hi").where(
+        (F.col("_lo") <= F.col("_hi")) & (F.col("_t_lo") | F.col("_t_hi"))
     )
-    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    means = norms.select(F.col(entity).alias("neighbor_id"), F.col("mean_rating").alias("neighbor_mean"))
-    return ranked.join(means, "neighbor_id").select(
+    sims = pairs.groupBy("_lo", "_hi").agg(F.sum(F.col("_u_lo") * F.col("_u_hi")).alias("sim"))
+    keyed = candidates.withColumn("_lo", F.least(entity, "neighbor_id")).withColumn("_hi", F.greatest(entity, "neighbor_id"))
+    # Similarities equal to 9 decimals are ties, whatever their last bits; ties go to the smaller id.
+    rounded = F.round("sim", SIM_DECIMALS)
+    scored = keyed.join(sims.where(rounded > 0), ["_lo", "_hi"])
+    return top_rows(scored, [USER, BUSINESS], [rounded.desc(), F.col("neighbor_id")], k, spread="neighbor_id").select(
         USER, BUSINESS, "neighbor_id", "sim", "rank", "neighbor_rating", "neighbor_mean"
     )
 
 
+def popular_ranks(train: DataFrame, wanted: DataFrame, k: int = 10) -> DataFrame:
+    """Where ``wanted`` pairs stand in their user's list of the most rated businesses, for the first ``k`` places.
+
+    A user's list leaves out the businesses that the user has rated, so a business moves up one place for each of them
+    above it. No list is written out: a business's place among all, less the user's rated businesses above it, is its
+    rank. ``wanted`` holds distinct ``user_id, business_id`` not rated in ``train``. Adds ``rank``.
+    """
+    order = F.struct((-F.col("ratings")).alias("fewer"), F.col(BUSINESS).alias("id"))
+    places = dense_index(mean_ratings(train, BUSINESS).select(order.alias("_order")), "_order", "_place", unique=True)
+    places = places.select(F.col("_order.id").alias(BUSINESS), "_place")
+    rated = train.select(USER, BUSINESS).distinct().join(places, BUSINESS).select(USER, F.col("_place").alias("_rated"))
+    # Even with all rated businesses above it, a business further down could not reach the first k places.
+    within_reach = F.col("_place") < F.col("_most") + k
+    near = wanted.join(places, BUSINESS).join(rated.groupBy(USER).agg(F.count(F.lit(1)).alias("_most")), USER).where(within_reach)
+    above = grid_join(near.drop("_most"), rated, USER, BUSINESS, "_rated").groupBy(USER, BUSINESS, "_place").agg(
+        F.count_if(F.col("_rated") < F.col("_place")).alias("_above")
+    )
+    rank = F.col("_place") + 1 - F.col("_above")
+    return above.select(USER, BUSINESS, rank.cast("int").alias("rank")).where(F.col("rank") <= k)
+
+
 def _branch_predictions(
     train: DataFrame, test: DataFrame, neighbour_scores: DataFrame | None, anchor: str | None
 ) -> DataFrame:

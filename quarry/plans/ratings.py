@@ -173,6 +173,17 @@ def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     return recommend_businesses(train, scratch_dir(spark, "recommendations"))
 
 
+def recommendation_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the recommended businesses are rated in the holdout, next to recommending the most rated ones."""
+    train, test = clean_tables(spark, tables_dir)
+    known = recommend.targets(train, test).where("user_known AND business_known").select("user_id", "business_id")
+    relevant = cut_lineage(known.join(train.select("user_id", "business_id").distinct(), ["user_id", "business_id"], "left_anti"))
+    similar = recommend_businesses(train, scratch_dir(spark, "recommendations")).select("user_id", "business_id", "rank")
+    popular = recommend.popular_ranks(train, relevant)
+    ranked = similar.withColumn("method", F.lit("item")).unionByName(popular.withColumn("method", F.lit("popular")))
+    return evaluate.ranking_quality(relevant, ranked, ["item", "popular"])
+
+
 def _neighbours(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     train, test = clean_tables(spark, tables_dir)
     return recommend.neighbors(train, test, entity, NEIGHBOURS_K).select(
@@ -370,6 +381,24 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, business_id, neighbors, score FRO
 WHERE rank <= 10
 """
 
+RECOMMENDATION_RANKING_QUALITY_SQL = f"""WITH item AS ({ITEM_BASED_RECOMMENDATIONS_SQL}), {_CLEAN.removeprefix("WITH ")},
+rated AS (SELECT DISTINCT user_id, business_id FROM train),
+relevant AS (SELECT DISTINCT user_id, business_id FROM test WHERE user_id IN (SELECT user_id FROM train)
+             AND business_id IN (SELECT business_id FROM train) EXCEPT SELECT * FROM rated),
+popular AS (SELECT u.user_id, b.business_id, row_number() OVER (PARTITION BY u.user_id ORDER BY b.n DESC, b.business_id) AS rank
+            FROM (SELECT DISTINCT user_id FROM relevant) u
+            CROSS JOIN (SELECT business_id, count(*) AS n FROM train GROUP BY 1) b
+            WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.business_id = b.business_id)),
+ranked AS (SELECT 'item' AS method, user_id, business_id, rank FROM item UNION ALL SELECT 'popular', * FROM popular),
+shares AS (SELECT user_id, 1.0 / count(*) AS share FROM relevant GROUP BY 1),
+places AS (SELECT * FROM (VALUES ('item'), ('popular')) m(method), range(1, 11) r(k)),
+hits AS (SELECT * FROM ranked JOIN relevant USING (user_id, business_id) JOIN shares USING (user_id))
+SELECT p.method, CAST(p.k AS INTEGER) AS k, (SELECT count(*) FROM shares) AS users, count(h.rank) AS hits,
+       count(h.rank) / (p.k * (SELECT count(*) FROM shares)) AS precision,
+       coalesce(sum(h.share), 0) / (SELECT count(*) FROM shares) AS recall
+FROM places p LEFT JOIN hits h ON h.method = p.method AND h.rank <= p.k GROUP BY p.method, p.k
+"""
+
 
 def _neighbours_ctes(entity: str, group: str) -> str:
     """Ranked neighbours: ``entity`` is the similarity axis, ``group`` the shared coordinate."""

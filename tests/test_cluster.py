@@ -156,3 +156,24 @@ def test_equal_texts_share_a_cluster(spark, algorithm, texts, clusters):
     assert len({r.cluster_id for r in rows}) == clusters
     assert len({(" ".join(texts[r.doc_id].split()), r.cluster_id) for r in rows}) == clusters
     assert sum(r.sq_distance for r in rows) == pytest.approx(0, abs=1e-9)
+
+
+def test_quality_matches_all_distances(spark):
+    # Made-up texts: two clusters of several documents, one of a single document.
+    texts = ["a a b", "a b b", "a b c", "c c d", "c d d", "", "e e e e e"]
+    _, points = _points(spark, texts)
+    vectors = np.array([[t.split().count(w) for w in "abcde"] for t in texts], dtype=float)
+    clusters = np.array([1, 1, 1, 2, 2, 1, 4])
+    rows = [(i, int(c), float(i)) for i, c in enumerate(clusters)]
+    got = cluster.quality(points, spark.createDataFrame(rows, "doc_id long, cluster_id int, sq_distance double")).first()
+    apart = ((vectors[:, None] - vectors) ** 2).sum(axis=2)
+    values = []
+    for i, c in enumerate(clusters):
+        mine = (clusters == c) & (np.arange(len(texts)) != i)
+        if not mine.any():
+            values.append(0.0)
+            continue
+        a, b = apart[i][mine].mean(), min(apart[i][clusters == o].mean() for o in set(clusters) - {c})
+        values.append((b - a) / max(a, b))
+    assert (got.clusters, got.largest, got.wsse) == (3, 4, 21.0)
+    assert got.silhouette == pytest.approx(np.mean(values))

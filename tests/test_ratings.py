@@ -171,13 +171,21 @@ def test_neighbours_unchanged_when_every_group_is_split(spark, monkeypatch):
     assert a == b
 
 
-@pytest.mark.parametrize("entity", ["business_id", "user_id"])
-def test_similarity_strategies_agree(spark, entity):
+@pytest.mark.parametrize("entity,group", [("business_id", "user_id"), ("user_id", "business_id")])
+def test_neighbours_carry_the_similarity_of_all_pairs(spark, entity, group):
     train, test = plans.clean_tables(spark, tables("odd"))
-    rows = {}
-    for strategy in ("pairs", "directed"):
-        got = recommend.neighbors(train, test, entity, strategy=strategy).collect()
-        rows[strategy] = sorted(
-            (r["user_id"], r["business_id"], r["neighbor_id"], r["rank"], round(r["sim"], 9)) for r in got
-        )
-    assert rows["pairs"] == rows["directed"] and rows["pairs"]
+    sims = {(r.entity_a, r.entity_b): r.sim for r in recommend.similarity(train, entity, group).collect()}
+    rows = recommend.neighbors(train, test, entity).collect()
+    assert rows
+    for r in rows:
+        pair = tuple(sorted((r[entity], r.neighbor_id)))
+        assert r.sim == pytest.approx(1.0 if pair[0] == pair[1] else sims[pair])
+
+
+def test_neighbours_are_cut_at_k(spark):
+    train, test = plans.clean_tables(spark, tables("odd"))
+    key = ("user_id", "business_id", "rank", "neighbor_id")
+    everything = sorted(tuple(r[c] for c in key) for r in recommend.neighbors(train, test, "user_id").collect())
+    assert any(row[2] > 3 for row in everything)
+    got = sorted(tuple(r[c] for c in key) for r in recommend.neighbors(train, test, "user_id", k=3).collect())
+    assert got == [row for row in everything if row[2] <= 3]

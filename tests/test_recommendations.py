@@ -18,6 +18,12 @@ def test_recommendations_match_sql(spark):
     assert_same_rows(plans.item_based_recommendations(spark, ODD), duck(plans.ITEM_BASED_RECOMMENDATIONS_SQL, ODD))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranking_quality_matches_sql(spark, folder):
+    got = plans.recommendation_ranking_quality(spark, tables(folder))
+    assert_same_rows(got, duck(plans.RECOMMENDATION_RANKING_QUALITY_SQL, tables(folder)))
+
+
 def test_nothing_to_recommend(spark):
     rows = [("u", "a", 4.0), ("u", "b", 2.0), ("v", "a", 1.0), ("v", "b", 5.0)]
     table = spark.createDataFrame(rows, "user_id string, business_id string, rating double").selectExpr("*", "timestamp(null) AS rated_at")
