@@ -31,14 +31,15 @@ TRAINING_TEXTS = 1_000
 #: What a change of language costs, in nats.
 SWITCH_PENALTY = 15.0
 HELD_OUT_FOLDS = 5
-#: First code points of ranges, and the script in each; 0 is shared by all languages.
+#: First code points of ranges, and the script in each; 0 is shared by all languages. 13 stands for the letters of
+#: further scripts, such as Lao, Khmer or Ethiopic, whose languages are told apart by their trigrams alone.
 SCRIPT_RANGES = [
     (0x0000, 0), (0x0041, 1), (0x005B, 0), (0x0061, 1), (0x007B, 0), (0x00C0, 1), (0x0250, 0), (0x0370, 2),
-    (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0600, 6), (0x0780, 0), (0x0900, 7), (0x0E00, 8), (0x0E80, 0),
-    (0x10A0, 9), (0x1100, 10), (0x1200, 0), (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 11), (0x3100, 0),
-    (0x3400, 12), (0xA000, 0), (0xAC00, 10), (0xD7B0, 0), (0x20000, 12), (0x32000, 0),
+    (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0600, 6), (0x0780, 13), (0x0900, 7), (0x0E00, 8), (0x0E80, 13),
+    (0x10A0, 9), (0x1100, 10), (0x1200, 13), (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 11), (0x3100, 0),
+    (0x3400, 12), (0xA000, 13), (0xAC00, 10), (0xD7B0, 0), (0x20000, 12), (0x32000, 0),
 ]
-_N_SCRIPTS = 13
+_N_SCRIPTS = 14
 _SPANS = "array<struct<first_word: int, last_word: int, lang: string>>"
 
 
@@ -81,8 +82,8 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     order = np.argsort(-size, kind="stable")
     first, size = bounds[:-1][order], size[order]
     active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), "left")
-    source = np.zeros(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    source = np.zeros(scores.shape, np.int16)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     value = scores[first[: active[0]]] if len(active) else scores[:0]
     last = np.zeros(len(order), np.int64)
     for step in range(1, len(active)):
@@ -96,7 +97,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
         source[here] = np.where(value >= switch, stay, best[:, None])
         value = np.maximum(value, switch) + scores[here]
     last[: len(value)] = value.argmax(axis=1)
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     state = last
     for step in range(len(active) - 1, -1, -1):
         here = first[: active[step]] + step

@@ -10,8 +10,9 @@ repetitions of a word fall into one bucket. The noise comes from a hash of the i
 rerun draws the same documents.
 
 Odd input: null and empty texts have weight 0 and are rejected; repeated rows are drawn or
-rejected together; null ids are allowed. An empty table gives an empty result. The labels must hold
-both kinds.
+rejected together; null ids are allowed. An empty table gives an empty result. Columns of the
+table that are named like a result (``log_weight``, ``draw_key``, ``selected``) are replaced by it. The labels must
+hold both kinds.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def gumbel(*columns: Column) -> Column:
 
 def draw(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The other columns of ``docs`` with ``log_weight``, ``draw_key`` and ``selected``."""
-    sized = docs.withColumn("n_bytes_", F.octet_length(text_col))
+    sized = docs.drop("log_weight", "draw_key", "selected").withColumn("n_bytes_", F.octet_length(text_col))
     keys = log_weights(sized, model.ratios, text_col)
     keys = cut_lineage(keys.withColumn("draw_key", F.col("log_weight") + gumbel(F.col(id_col), F.col("n_bytes_"))))
     present = keys.where("n_bytes_ > 0")

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import language_id, quality_resampling, source_mixing, token_counts, toxicity
+from quarry.llm.labelled_samples import sample_by_label
 from quarry.llm.tokenizer_file import read_tokenizer
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["schu", "ung", "ver", "zö"], "cc": ["дом", "ва", "ли"]}
@@ -39,6 +41,34 @@ def test_languages_and_mixed_spans(spark):
     assert {by_id[k].lang_pred for k in (900, 901, 902)} == {"und"} and by_id[None].lang_pred == "aa"
 
 
+def test_languages_of_further_scripts(spark):
+    rng = random.Random(4)
+    # Made-up words in Lao, Khmer and Ethiopic letters.
+    first = {"lo": 0x0E81, "km": 0x1780, "am": 0x1210}
+    line = lambda lang: " ".join("".join(chr(first[lang] + rng.choice((0, 1, 3, 6))) for _ in range(4)) for _ in range(20))
+    docs = [(k, line(lang), lang, "", "") for k, lang in zip(range(60), itertools.cycle(first))]
+    model = language_id.fit_languages(spark.createDataFrame(docs, SCHEMA), "doc_id", "text", "lang")
+    fresh = [(k, line(lang), lang, "", "") for k, lang in enumerate(first)]
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(fresh, SCHEMA), model).collect()}
+    assert [found[k] for k in range(3)] == list(first)
+
+
+def test_best_path_among_many_classes():
+    scores = np.zeros((4, 300))
+    scores[:, 250] = 5
+    assert language_id.best_path(scores, np.array([0, 4]), 1.0).tolist() == [250] * 4
+
+
+def test_sample_takes_the_lowest_hashes_of_each_label(spark):
+    rows = spark.range(3000).selectExpr("id AS key", "IF(id % 10 = 0, 'rare', 'common') AS label", "xxhash64(id) AS place")
+    got = {label: set() for label in ("rare", "common")}
+    for r in sample_by_label(rows, "label", "key", 200).collect():
+        got[r.label].add(r.key)
+    for label, keys in got.items():
+        want = sorted((r.place, r.key) for r in rows.where(F.col("label") == label).collect())[:200]
+        assert keys == {key for _, key in want}
+
+
 def test_best_path_matches_all_paths():
     rng = np.random.default_rng(3)
     bounds = np.array([0, 5, 5, 6, 12])
@@ -62,6 +92,8 @@ def test_quality_draws_the_good_documents(spark):
     assert len(drawn) == 210 + len(ODD)
     assert {r.doc_id for r in drawn if r.selected} - {None, 902} == set(range(150))
     assert quality_resampling.draw(docs.limit(0), model).count() == 0
+    clashing = docs.selectExpr("*", "'x' AS log_weight", "'y' AS draw_key", "'z' AS selected")
+    assert {(r.doc_id, r.selected) for r in quality_resampling.draw(clashing, model).collect()} == {(r.doc_id, r.selected) for r in drawn}
 
 
 @pytest.mark.parametrize("k", [1, 3, 500, 999, 1000])
