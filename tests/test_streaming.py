@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def test_word_counts_stream(spark, workdir):
     assert_same_rows(got, expected.toPandas())
 
 
+def test_seen_reviews_are_kept_on_disk(spark, workdir):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    words = spark.createDataFrame([("r1", "a"), ("r1", "a"), ("r2", "a")], "review_id string, word string")
+    _land(words, f"{workdir}/landing", 2)
+    got = jobs.word_counts(spark, f"{workdir}/landing", words.schema, f"{workdir}/out")
+    assert got.collect() == [("a", 3, 2)]
+    # Each batch notes the settings that it ran with.
+    assert "RocksDBStateStoreProvider" in Path(workdir, "out/checkpoint-reviews/offsets/0").read_text()
+    assert spark.conf.get(name, None) == before
+
+
 def test_replayed_batch_changes_nothing(spark, workdir):
     table = SnapshotTable(f"{workdir}/t", jobs.OCCURRENCES_SCHEMA)
     handle = jobs._counting_handler(table, "occurrences")
