@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from quarry.operators import pair_tiles
+from quarry.operators import pair_tiles, recommend
+from tests.test_local_sums import exchanged, ratings
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +34,25 @@ def test_best_pairs_hold_the_best_of_all(spark, vectors, most):
         if a != b:
             want.setdefault(a, []).append((-round(dot, 9), b))
     assert {a: sorted(x)[:2] for a, x in got.items()} == {a: sorted(x)[:2] for a, x in want.items()}
+
+
+@pytest.mark.parametrize("most", [1, 10**6])
+def test_similar_members_equal_brute_force(spark, vectors, most):
+    rows = [(g, e, float(x), float(g + e)) for (g, e), x in vectors.items()]
+    asked = [(g, e) for g in range(20) for e in range(0, 30, 3)]
+    got = pair_tiles.similar_in_group(
+        spark.createDataFrame(rows, "group int, entity int, value double, above double"),
+        spark.createDataFrame(asked, "group int, entity int"), most,
+    ).collect()
+    dots = sums(vectors)
+    want = {
+        (t, g, e): (1.0 if t == e else round(dots[t, e], 9), float(g + e))
+        for g, t in asked for h, e in vectors if g == h and round(dots.get((t, e), 0), 9) > 0
+    }
+    assert len(got) == len(want) and {(r._target, r._group, r._neighbor): (r.rounded, r.above) for r in got} == want
+
+
+def test_similarities_of_all_pairs_are_not_shuffled_for_neighbours(spark, capsys):
+    table = ratings(spark)
+    found = exchanged(recommend.neighbors(table, table, "business_id"), capsys)
+    assert "hashpartitioning(block" in found and "_lo" not in found and "_hi" not in found
