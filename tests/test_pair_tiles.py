@@ -56,3 +56,21 @@ def test_similarities_of_all_pairs_are_not_shuffled_for_neighbours(spark, capsys
     table = ratings(spark)
     found = exchanged(recommend.neighbors(table, table, "business_id"), capsys)
     assert "hashpartitioning(block" in found and "_lo" not in found and "_hi" not in found
+
+
+@pytest.mark.parametrize("k", [2, 10000])
+def test_item_based_sums_equal_those_of_listed_neighbours(spark, k):
+    table = ratings(spark)
+    matrix, known, _, _ = recommend._numbered(table, table, "business_id")
+    want = {}
+    for r in recommend._similar_rated(matrix, known, k).collect():
+        num, den = want.get((r._target, r._group), (0.0, 0.0))
+        want[r._target, r._group] = num + r.sim * r.above, den + r.sim
+    got = {(r._target, r._group): (r._num, r._den) for r in recommend._rated_sums(matrix, known, k).collect()}
+    assert got == {x: (pytest.approx(num), pytest.approx(den)) for x, (num, den) in want.items()} != {}
+
+
+def test_item_based_neighbours_are_added_up_in_their_tiles(spark, capsys):
+    table = ratings(spark)
+    recommend.neighbour_predictions(table, table, "business_id").explain()
+    assert "_neighbor#" not in capsys.readouterr().out
