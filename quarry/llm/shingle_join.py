@@ -10,7 +10,8 @@ No link is lost, and no step lists all pairs of a group:
    class is compared with a few leaders among those, and linked if similar. These links
    form groups of similar documents. What they miss is found next.
 3. The token-group matrix says which group holds which shingle. A class asks for other groups
-   only with its rarest shingles, since a link must show there. For each group found, the overlap of
+   only with its rarest shingles, since a link must show there. It is compared with one member of each
+   group found, and groups joined by that are done. For each other group found, the overlap of
    the class with the union of the group's shingles bounds its similarity to every member; only
    groups above the bound are opened and compared member by member.
 
@@ -221,6 +222,16 @@ def _neighbour_links(classes: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(_similar_pairs(pairs, classes, percent))
 
 
+def _still_apart(found: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``found`` (``row``, ``other``) whose groups ``links`` do not join, directly or over further groups."""
+    ends = (groups.select(F.col("row").alias(end), F.col("grp").alias(f"grp_{end}")) for end in ("a", "b"))
+    joined = connected_components(links.join(next(ends), "a").join(next(ends), "b"), "grp_a", "grp_b")
+    one = joined.select(F.col("vertex").alias("grp"), F.col("component").alias("whole"))
+    two = joined.select(F.col("vertex").alias("other"), F.col("component").alias("others_whole"))
+    placed = found.join(groups, "row").join(one, "grp", "left").join(two, "other", "left")
+    return placed.where(F.coalesce("whole", "grp") != F.coalesce("others_whole", "other")).select("row", "other")
+
+
 def _group_links(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between classes of different groups. ``groups`` has ``row`` and ``grp`` for every class."""
     n = F.col("n")
@@ -240,17 +251,20 @@ def _group_links(classes: DataFrame, groups: DataFrame, percent: int) -> DataFra
     asked = cut_lineage(asked.join(several.where("a < b AND any").select("token"), "token", "left_semi"))
     answers = asked.where("answers")
     matrix = answers.groupBy("token", F.col("grp").alias("other")).agg(
-        F.min("n").alias("m"), F.max("n").alias("most"), F.max("rest").alias("others_rest")
+        F.min("n").alias("m"), F.max("n").alias("most"), F.max("rest").alias("others_rest"), F.min("row").alias("member")
     )
     # From the first common shingle on, both sets must have enough left for the overlap.
     fits = (n >= F.col("m")) & ((100 + percent) * F.least("rest", "others_rest") >= percent * (n + F.col("m")))
     other_group = (F.col("other") != F.col("grp")) & (100 * F.col("most") >= percent * n)
-    found = cut_lineage(asked.join(matrix, "token").where(fits & other_group).select("row", "other").distinct())
+    found = cut_lineage(asked.join(matrix, "token").where(fits & other_group).groupBy("row", "other").agg(F.min("member").alias("member")))
     # Only the classes that ask and the groups they ask for are needed from here on.
     involved = found.select("row").unionByName(
         groups.join(found.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").select("row")
     ).distinct()
     active = cut_lineage(classes.join(involved.join(groups, "row"), "row"))
+    # Most groups that are found belong together, and one member that has the token often shows it.
+    tried = cut_lineage(_similar_pairs(found.select("row", "member"), active, percent))
+    found = cut_lineage(_still_apart(found, tried, active.select("row", "grp")))
     sets = active.select("row", "grp", "n", F.explode("tokens").alias("token"))
     # The overlap with a group's union is at least that with any of its members.
     union = sets.select(F.col("grp").alias("other"), "token").distinct()
@@ -263,7 +277,7 @@ def _group_links(classes: DataFrame, groups: DataFrame, percent: int) -> DataFra
         "token", F.col("grp").alias("other"), F.col("row").alias("member"), F.col("n").alias("m"), F.col("rest").alias("others_rest")
     )
     pairs = asked.join(opened, "row").join(members, ["token", "other"]).where(fits).select("row", "member").distinct()
-    return _similar_pairs(pairs, active, percent)
+    return tried.unionByName(_similar_pairs(pairs, active, percent))
 
 
 def similar_documents(

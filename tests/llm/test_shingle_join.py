@@ -58,3 +58,20 @@ def test_components_match_all_pairs(spark, monkeypatch, seed, neighbours, bucket
 
 def test_empty_table(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_joined_by_a_link_are_not_compared_again(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)], "row long, grp long")
+    links = spark.createDataFrame([(2, 3), (3, 4)], "a long, b long")
+    found = spark.createDataFrame([(1, 3, 3), (2, 4, 4), (4, 1, 1), (3, 5, 5)], "row long, other long, member long")
+    assert [tuple(r) for r in shingle_join._still_apart(found, links, groups).collect()] == [(3, 5)]
+
+
+def test_groups_alone_find_every_link(spark, monkeypatch):
+    """Without leaders, every link has to come from the comparison of groups."""
+    # Made-up texts: each differs from the one before in one more word, and every ninth starts anew.
+    texts = [" ".join(f"w{i // 9}x{j}" if j >= 3 * (i % 9) else f"v{i // 9}y{j}" for j in range(80)) for i in range(36)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(shingle_join, "LEADERS", 0)
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert got == {i: i // 9 * 9 for i in range(36)}
