@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import cluster
+from quarry.operators import cluster, packed_rounds
 from quarry.plans import cluster as plans
 from quarry.plans.text import features
 from tests.conftest import tables
@@ -177,3 +177,25 @@ def test_quality_matches_all_distances(spark):
         values.append((b - a) / max(a, b))
     assert (got.clusters, got.largest, got.wsse) == (3, 4, 21.0)
     assert got.silhouette == pytest.approx(np.mean(values))
+
+
+def test_several_clusterings_share_each_pass(spark, monkeypatch):
+    """Clusterings for several k read the documents once a round, and equal those that joins find one by one."""
+    # Made-up texts with two equal ones and an empty one.
+    _, points = _points(spark, ["a a b", "a b b", "a b c", "c c d", "c d d", "", "e e e e e", "c c d", "d e e"])
+    starts = [cluster.centroids_from_documents(points, cluster.initial_centroids(points.docs, k)) for k in (2, 3, 5)]
+
+    def rows():
+        return [
+            {r.doc_id: (r.cluster_id, pytest.approx(r.sq_distance, abs=1e-9)) for r in found.collect()}
+            for found, _ in cluster.lloyd_each(points, starts, 4)
+        ]
+
+    passes = []
+    totals = packed_rounds.totals
+    monkeypatch.setattr(packed_rounds, "totals", lambda *given: passes.append(1) or totals(*given))
+    monkeypatch.setattr(packed_rounds, "STEP_CELLS", 20)
+    together = rows()
+    assert 1 <= len(passes) <= 4
+    monkeypatch.setattr(packed_rounds, "MATRIX_CELLS", 0)
+    assert together == rows()
