@@ -22,12 +22,15 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators import packed_rounds
 from quarry.operators.cluster import (
     DISTANCE_DECIMALS,
     Centroids,
     Points,
     assign,
     centroids_from_documents,
+    packed,
+    unpacked,
     update,
 )
 from quarry.session import cut_lineage
@@ -55,8 +58,15 @@ def _documents_as_centroids(points: Points, ids: list, numbers: list[int] | None
     return centroids_from_documents(points, points.docs.sparkSession.createDataFrame(rows, f"cluster_id int, doc_id {kind}"))
 
 
+def _no_better(before: packed_rounds.Totals | None, now: packed_rounds.Totals) -> bool:
+    return before is not None and now.errors.sum() >= before.errors.sum() * (1 - TOLERANCE)
+
+
 def refine(points: Points, centroids: Centroids, rounds: int, parents: dict[int, int] | None = None) -> Centroids:
     """Up to ``rounds`` rounds of assigning documents and moving centroids to their means."""
+    clusterings = packed(points, [centroids]) if parents is None else None
+    if clusterings:
+        return unpacked(points, packed_rounds.run_rounds(points.vectors, clusterings, rounds, _no_better)[0])
     best = math.inf
     for _ in range(rounds):
         nearest = assign(points, centroids, parents).persist(StorageLevel.MEMORY_AND_DISK)

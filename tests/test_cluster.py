@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import cluster, packed_rounds
+from quarry.operators import cluster, cluster_search, packed_rounds
 from quarry.plans import cluster as plans
 from quarry.plans.text import features
 from tests.conftest import tables
@@ -199,3 +199,21 @@ def test_several_clusterings_share_each_pass(spark, monkeypatch):
     assert 1 <= len(passes) <= 4
     monkeypatch.setattr(packed_rounds, "MATRIX_CELLS", 0)
     assert together == rows()
+
+
+def test_moving_centroids_reads_the_packed_documents(spark, monkeypatch):
+    """The centroids equal those found by joins, which are left for matrices that are too large."""
+    # Made-up texts.
+    _, points = _points(spark, ["a a b", "a b b", "a b c", "c c d", "c d d", "", "e e e e e"])
+    start = cluster.centroids_from_documents(points, cluster.initial_centroids(points.docs, 3))
+
+    def moved():
+        found = cluster_search.refine(points, start, 3)
+        return {(r.cluster_id, r.term): pytest.approx(r.weight) for r in found.terms.collect()}, found.members
+
+    by_joins = cluster_search.assign
+    monkeypatch.setattr(cluster_search, "assign", None)
+    packed = moved()
+    monkeypatch.setattr(cluster_search, "assign", by_joins)
+    monkeypatch.setattr(packed_rounds, "MATRIX_CELLS", 0)
+    assert packed == moved()
